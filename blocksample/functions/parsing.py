@@ -19,12 +19,12 @@ INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 
 def drop_trailing_cr(line: Column) -> Column:
     """Remove one trailing carriage return."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, "\r\\z", "")
 
 
 def trim_ws(c: Column) -> Column:
     """Trim white space of any kind (spaces, tabs) at both ends."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.regexp_replace(c, r"^\s+|\s+\z", "")
 
 
 def cells(line: Column, drop_trailing_empty: bool = False) -> Column:
@@ -32,7 +32,7 @@ def cells(line: Column, drop_trailing_empty: bool = False) -> Column:
     without trailing empty cells."""
     body = drop_trailing_cr(line)
     if drop_trailing_empty:
-        body = F.regexp_replace(body, ",+$", "")
+        body = F.regexp_replace(body, ",+\\z", "")
     return F.split(body, ",", -1)
 
 
