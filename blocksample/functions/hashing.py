@@ -47,7 +47,9 @@ def seeded_hash(seed: int | str, salt: str, *keys: str | Column,
     parts = [F.lit(str(seed)), F.lit(salt)] + [_key_string(k) for k in keys]
     parts += [c.cast("string") for c in optional]
     digest = F.md5(F.concat_ws(":", *parts))
-    return F.conv(F.substring(digest, 1, 15), 16, 10).cast("bigint")
+    # conv of 15 hex digits is never null; the coalesce tells the optimizer
+    # so, which keeps it from re-evaluating the hash in inferred filters.
+    return F.coalesce(F.conv(F.substring(digest, 1, 15), 16, 10).cast("bigint"), F.lit(0).cast("bigint"))
 
 
 def fast_hash(seed: int | str, salt: str, *keys: str | Column) -> Column:
@@ -58,7 +60,7 @@ def fast_hash(seed: int | str, salt: str, *keys: str | Column) -> Column:
 
 def bucket(hash_col: Column, n: int) -> Column:
     """Map a hash to ``[0, n)`` as INT."""
-    return F.pmod(hash_col, F.lit(n)).cast("int")
+    return F.coalesce(F.pmod(hash_col, F.lit(n)).cast("int"), F.lit(0))
 
 
 def python_hash(seed: int | str, salt: str, *keys: object) -> int:

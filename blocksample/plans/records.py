@@ -54,7 +54,7 @@ def tag_record_batches(spark, data_dir) -> DataFrame:
 
 def _blocked_batches(spark, data_dir, k, seed, keep_occ=False) -> DataFrame:
     df = records(spark, data_dir).select("rec_id", "batch_file")
-    return tag_batches(with_blocks(df, k, seed, keep_occ=keep_occ))
+    return with_blocks(tag_batches(df), k, seed, keep_occ=keep_occ)
 
 
 def record_block_summary(spark, data_dir, k: int = K, seed: int = SEED) -> DataFrame:
