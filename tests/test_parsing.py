@@ -30,6 +30,7 @@ def test_label_first_clamps_negative_labels_only(spark):
 
 def test_label_first_rejects_empty_cells_and_bad_widths(spark):
     layout = _small_layout(LABEL_FIRST_CSV, 3)
+    # Made-up malformed lines for the test.
     texts = ["1,,3", "1,2", "1,2,3,4", "", "nan,1,2", "1,inf,2", "1,2,3,", "1,2.3.4,5", "label,f0,f1"]
     good, bad = parse_lines(_lines(spark, texts), layout)
     assert good.count() == 0

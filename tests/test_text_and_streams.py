@@ -1,7 +1,6 @@
 """Text scans with line numbers, and streams that survive restarts."""
 
 import os
-import shutil
 import tempfile
 
 import pyarrow as pa
@@ -77,7 +76,6 @@ def test_stream_blocks_equal_batch_and_survive_restart(spark, small):
     assert sorted(done.select("rec_id", BLOCK_ID).collect()) == sorted(want.collect())
     summary = sblocks.stream_block_summary(spark, root, f"{work}/summary", f"{work}/ckpt2")
     assert sum(r.n_rows for r in summary.collect()) == rows.count()
-    shutil.rmtree(work)
 
 
 def test_stream_ingest_once_per_file(spark):
@@ -91,4 +89,3 @@ def test_stream_ingest_once_per_file(spark):
     out = sreports.stream_ingest_collision_csv(spark, landing, table, quarantine, ckpt)
     assert sorted((r.src_file, r.line_no) for r in out.collect()) == [("a.csv", 1), ("b.csv", 1), ("b.csv", 2)]
     assert spark.read.parquet(quarantine).count() == 1
-    shutil.rmtree(work)
