@@ -48,6 +48,24 @@ def assign_blocks(df: DataFrame, k: int, seed: int, key_cols: Sequence[str], *,
     return out if keep_occ else out.drop(OCC)
 
 
+# Target size of one written block file, used to choose files per block.
+TARGET_FILE_BYTES = 512 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of ``df`` (for a scan: the bytes of the
+    columns read)."""
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(size if isinstance(size, int) else size.toString())
+
+
+def files_per_block_for(df: DataFrame, k: int, target_bytes: int = TARGET_FILE_BYTES) -> int:
+    """Files per block so that each written file holds about
+    ``target_bytes``: a block of a 100 TB table with K = 100 is written by
+    hundreds of tasks, not one."""
+    return max(1, math.ceil(estimated_bytes(df) / k / target_bytes))
+
+
 def route_to_blocks(df: DataFrame, k: int, seed: int, key_cols: Sequence[str], *,
                     files_per_block: int = 1, order_cols: Sequence[str] = (BATCH_ID,),
                     with_occ: bool = True) -> DataFrame:

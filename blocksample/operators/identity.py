@@ -7,7 +7,9 @@ copies would land in the same block.  The occurrence number ``_occ`` runs
 
 The numbering never sends a key's rows through one task: identical rows are
 first collapsed by an aggregate with map-side combining, so a group of
-copies holding a third of the table arrives as one row with a count.  The
+copies holding a third of the table arrives as one row with a count.  When
+equal keys are promised to be exact copies the aggregate groups by the key
+alone and carries the other columns along unchanged.  The
 count is then expanded again.  Small counts are exploded in place; counts
 above ``chunk`` are first cut into chunks that are spread over the cluster
 before each chunk is exploded, so a hot group is written by many tasks.
@@ -57,10 +59,17 @@ def with_occurrence(df: DataFrame, key_cols: Sequence[str], *,
     still a function of the data alone.
     """
     cols = df.columns
-    counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias(_COPIES))
     if copies_share_key:
-        counted = counted.withColumn(_FIRST, F.lit(1).cast("long"))
+        # One row per key with its copy count; the other columns are taken
+        # from the key's first row (all copies are equal), so no value is
+        # normalised by being a grouping key.
+        others = [c for c in cols if c not in key_cols]
+        counted = (df.groupBy(*key_cols)
+                   .agg(F.count(F.lit(1)).alias(_COPIES), *[F.first(c).alias(c) for c in others])
+                   .select(*cols, _COPIES)
+                   .withColumn(_FIRST, F.lit(1).cast("long")))
     else:
+        counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias(_COPIES))
         others = [c for c in cols if c not in key_cols]
         w = (Window.partitionBy(*key_cols)
              .orderBy(*[F.col(c).asc_nulls_first() for c in others])

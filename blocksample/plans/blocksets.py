@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.batches import BATCH_ID, batch_ranks
-from ..operators.blocks import BLOCK_ID, block_expr, block_summary, route_to_blocks
+from ..operators.blocks import (BLOCK_ID, block_expr, block_summary, files_per_block_for,
+                                route_to_blocks)
 from ..operators.identity import OCC, with_occurrence
 from ..operators.joins import join_small
 from ..session import new_work_path
@@ -25,8 +26,10 @@ from .records import KEY, RECORD_COLUMNS, SEED, records
 BLOCK_SET_COLUMNS = RECORD_COLUMNS + [BATCH_ID, BLOCK_ID]
 
 
-def _write_blocks(df: DataFrame, root: str, k: int, seed: int, files_per_block: int,
+def _write_blocks(df: DataFrame, root: str, k: int, seed: int, files_per_block: int | None,
                   ranks: DataFrame, extra_meta: dict | None = None) -> None:
+    if files_per_block is None:
+        files_per_block = files_per_block_for(df, k)
     numbered = with_occurrence(df, KEY, copies_share_key=True)
     blocked = numbered.withColumn(BLOCK_ID, block_expr(k, seed, KEY))
     routed = route_to_blocks(blocked, k, seed, KEY, files_per_block=files_per_block).drop(OCC)
@@ -35,16 +38,19 @@ def _write_blocks(df: DataFrame, root: str, k: int, seed: int, files_per_block:
 
 
 def build_ordered_blocks(spark: SparkSession, data_dir: str, root: str, k: int | None = None,
-                         seed: int = SEED, files_per_block: int = 1) -> DataFrame:
+                         seed: int = SEED, files_per_block: int | None = None) -> DataFrame:
     """Write all landed records as K ordered random-sample blocks at ``root``.
 
-    K defaults to the number of batches.  Refuses an existing ``root``.
-    Returns the stored rows (read back from ``root``).
+    K defaults to the number of batches.  Files per block default to a size
+    of about 512 MB each.  Refuses an existing ``root``.  Returns the stored
+    rows (read back from ``root``).
     """
     df = records(spark, data_dir)
     ranks = batch_ranks(df).persist(StorageLevel.MEMORY_AND_DISK)
     n_batches = ranks.count()
     k = k or n_batches
+    if files_per_block is None:
+        files_per_block = files_per_block_for(df, k)
     tagged = join_small(df, ranks, "batch_file")
     _write_blocks(tagged, root, k, seed, files_per_block, ranks,
                   {"n_batches": n_batches})
@@ -121,14 +127,17 @@ def append_batches(spark: SparkSession, root: str, new_rows: DataFrame) -> None:
         .cast("int").alias(BATCH_ID))
     tagged = join_small(new_rows, new_ranks, "batch_file")
     numbered = with_occurrence(tagged, KEY, copies_share_key=True)
-    stored_counts = (read_block_set(spark, root).select("rec_id")
-                     .join(numbered.select("rec_id").distinct(), "rec_id", "left_semi")
+    # Copies already stored: the stored rec_id column is filtered by the new
+    # ids (broadcast when their count allows), so only one column is read.
+    stored_counts = (join_small(read_block_set(spark, root).select("rec_id"),
+                                numbered.select("rec_id").distinct(), "rec_id", "left_semi")
                      .groupBy("rec_id").agg(F.count(F.lit(1)).alias("_before")))
     shifted = (numbered.join(stored_counts, "rec_id", "left")
                .withColumn(OCC, F.col(OCC) + F.coalesce("_before", F.lit(0)))
                .drop("_before"))
     blocked = shifted.withColumn(BLOCK_ID, block_expr(k, seed, KEY))
-    routed = route_to_blocks(blocked, k, seed, KEY).drop(OCC)
+    routed = route_to_blocks(blocked, k, seed, KEY,
+                             files_per_block=files_per_block_for(new_rows, k)).drop(OCC)
     routed.select(*[c for c in BLOCK_SET_COLUMNS]).write.mode("append") \
         .partitionBy(BLOCK_ID).parquet(root)
     new_ranks.coalesce(1).write.mode("append").parquet(f"{root}/{BATCHES_DIR}")
@@ -152,13 +161,13 @@ def append_batches_to_blocks(spark, data_dir, cut: str = "2026-01-20 00:00:00",
     return read_block_set(spark, root).select("rec_id", "batch_file", "label", "features", BLOCK_ID)
 
 
-def compact(spark: SparkSession, source: str, target: str) -> DataFrame:
-    """Rewrite a block set as one batch-ordered file per non-empty block at
-    a new location; the source is left untouched."""
+def compact(spark: SparkSession, source: str, target: str, files_per_block: int = 1) -> DataFrame:
+    """Rewrite a block set as batch-ordered files, one per non-empty block
+    by default, at a new location; the source is left untouched."""
     meta = read_meta(spark, source)
     k, seed = int(meta["k"]), int(meta["seed"])
     rows = read_block_set(spark, source)
-    routed = route_to_blocks(rows, k, seed, KEY, files_per_block=1, with_occ=False)
+    routed = route_to_blocks(rows, k, seed, KEY, files_per_block=files_per_block, with_occ=False)
     batches = read_batches(spark, source) if _has_batches(spark, source) else None
     write_block_set(routed, target, {**meta, "compacted_from": source}, batches=batches)
     return read_block_set(spark, target)

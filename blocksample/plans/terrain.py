@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..operators.blocks import BLOCK_ID, assign_blocks
+from ..operators.blocks import BLOCK_ID, assign_blocks, files_per_block_for, route_to_blocks
 from ..operators.features import element
 from ..operators.sampling import pick_ids
 from ..session import new_work_path
@@ -60,8 +60,11 @@ def whole_feature_histogram(spark: SparkSession, data_dir: str, i: int = 0,
 def write_cover_blocks(spark: SparkSession, data_dir: str, root: str, k: int = K,
                        seed: int = SEED) -> None:
     """Valid terrain lines written as a block set (one directory per block)."""
-    rows = assign_blocks(cover_rows(spark, data_dir), k, seed, LINE_KEY, unique_key=True)
-    rows.repartitionById(k, BLOCK_ID).write.mode("errorifexists").partitionBy(BLOCK_ID).parquet(root)
+    lines = cover_rows(spark, data_dir)
+    rows = assign_blocks(lines, k, seed, LINE_KEY, unique_key=True)
+    routed = route_to_blocks(rows, k, seed, LINE_KEY, files_per_block=files_per_block_for(lines, k),
+                             order_cols=(), with_occ=False)
+    routed.write.mode("errorifexists").partitionBy(BLOCK_ID).parquet(root)
     write_meta(spark, root, {"k": k, "seed": seed, "key": LINE_KEY})
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.batches import BATCH_ID, batch_ranks
-from ..operators.blocks import BLOCK_ID, assign_blocks, route_to_blocks
+from ..operators.blocks import BLOCK_ID, assign_blocks, files_per_block_for, route_to_blocks
 from ..operators.joins import join_small
 from ..session import new_work_path
 from ..sources.blockstore import write_meta
@@ -45,8 +45,9 @@ def build_random_blocks(spark: SparkSession, data_dir: str, k: int = 8, seed: in
     lines = read_table(spark, data_dir, "text_lines")
     blocked = random_blocks(lines, k, seed)
     target = root or new_work_path(spark, "text-blocks")
-    write_text_blocks(blocked.repartitionById(k, BLOCK_ID), target,
-                      {"k": k, "seed": seed, "key": LINE_KEY})
+    routed = route_to_blocks(blocked, k, seed, LINE_KEY, files_per_block=files_per_block_for(lines, k),
+                             order_cols=(), with_occ=False)
+    write_text_blocks(routed, target, {"k": k, "seed": seed, "key": LINE_KEY})
     return blocked.select("src_file", "line_no", "value", BLOCK_ID)
 
 
@@ -61,7 +62,7 @@ def ordered_text_blocks(lines: DataFrame, k: int | None,
 
 def build_ordered_text_blocks(spark: SparkSession, input_path: str, root: str,
                               k: int | None = None, seed: int = SEED,
-                              files_per_block: int = 1) -> DataFrame:
+                              files_per_block: int | None = None) -> DataFrame:
     """Read text files (hidden and marker files skipped), split them into K
     ordered random blocks written as text at ``root``, return the lines.
 
@@ -70,6 +71,8 @@ def build_ordered_text_blocks(spark: SparkSession, input_path: str, root: str,
     """
     lines = scan_text(spark, input_path, root=input_path)
     blocked, k = ordered_text_blocks(lines, k, seed)
+    if files_per_block is None:
+        files_per_block = files_per_block_for(lines, k)
     routed = route_to_blocks(blocked, k, seed, LINE_KEY, files_per_block=files_per_block,
                              order_cols=(BATCH_ID, "line_no"), with_occ=False)
     write_text_blocks(routed, root, {"k": k, "seed": seed, "key": LINE_KEY, "order": BATCH_ID})
