@@ -18,65 +18,70 @@ from pyspark.sql import functions as F
 PART = "_part"
 
 
-def range_partitioned(df: DataFrame, order_col: str) -> DataFrame:
-    """``df`` range-partitioned on ``order_col`` with its partition index.
+def range_partitioned(df: DataFrame, *order_cols: str) -> DataFrame:
+    """``df`` range-partitioned on ``order_cols`` with its partition index.
 
     Persisted, so that the index stays fixed for every later use.
     """
-    return (df.repartitionByRange(order_col)
+    return (df.repartitionByRange(*order_cols)
             .withColumn(PART, F.spark_partition_id())
             .persist(StorageLevel.MEMORY_AND_DISK))
 
 
 def cumulative_counts(counts: DataFrame, value_col: str, count_col: str,
-                      groups: Sequence[str]) -> DataFrame:
-    """Add running counts to a table of (value, *groups, count).
+                      groups: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
+    """Add running counts to a table of (*within, value, *groups, count).
 
-    Adds ``cum_group`` (count of the group at values <= value),
-    ``cum_all`` (count of all groups at values <= value) and ``at_all``
-    (count of all groups at exactly this value).
+    ``within`` columns separate independent populations (such as features);
+    running counts restart for each.  Adds ``cum_group`` (count of the group
+    at values <= value), ``cum_all`` (count of all groups at values <=
+    value) and ``at_all`` (count of all groups at exactly this value).
     """
-    groups = list(groups)
-    parted = range_partitioned(counts, value_col)
+    groups, within = list(groups), list(within)
+    parted = range_partitioned(counts, *within, value_col)
     upto = Window.unboundedPreceding
     local_all = F.sum(count_col).over(
-        Window.partitionBy(PART).orderBy(value_col).rangeBetween(upto, Window.currentRow))
+        Window.partitionBy(PART, *within).orderBy(value_col).rangeBetween(upto, Window.currentRow))
     local_grp = F.sum(count_col).over(
-        Window.partitionBy(PART, *groups).orderBy(value_col).rangeBetween(upto, Window.currentRow))
-    at_all = F.sum(count_col).over(Window.partitionBy(PART, value_col))
+        Window.partitionBy(PART, *within, *groups).orderBy(value_col)
+        .rangeBetween(upto, Window.currentRow))
+    at_all = F.sum(count_col).over(Window.partitionBy(PART, *within, value_col))
     local = parted.select("*", local_all.alias("_la"), local_grp.alias("_lg"), at_all.alias("at_all"))
 
-    totals = parted.groupBy(PART, *groups).agg(F.sum(count_col).alias("_t"))
+    totals = parted.groupBy(PART, *within, *groups).agg(F.sum(count_col).alias("_t"))
     before = Window.unboundedPreceding
     off_grp = totals.withColumn("_og", F.coalesce(F.sum("_t").over(
-        Window.partitionBy(*groups).orderBy(PART).rowsBetween(before, -1)), F.lit(0)))
-    part_totals = totals.groupBy(PART).agg(F.sum("_t").alias("_pt"))
+        Window.partitionBy(*within, *groups).orderBy(PART).rowsBetween(before, -1)), F.lit(0)))
+    part_totals = totals.groupBy(PART, *within).agg(F.sum("_t").alias("_pt"))
     off_all = part_totals.withColumn("_oa", F.coalesce(F.sum("_pt").over(
-        Window.orderBy(PART).rowsBetween(before, -1)), F.lit(0)))
-    offsets = off_grp.join(off_all, PART).select(PART, *groups, "_og", "_oa")
-    return (local.join(F.broadcast(offsets), [PART, *groups])
+        Window.partitionBy(*within).orderBy(PART).rowsBetween(before, -1)), F.lit(0)))
+    offsets = off_grp.join(off_all, [PART, *within]).select(PART, *within, *groups, "_og", "_oa")
+    return (local.join(F.broadcast(offsets), [PART, *within, *groups])
             .withColumn("cum_group", F.col("_og") + F.col("_lg"))
             .withColumn("cum_all", F.col("_oa") + F.col("_la"))
             .drop("_og", "_oa", "_lg", "_la", PART))
 
 
-def cdf_gaps(values: DataFrame, value_col: str, group_col: str) -> DataFrame:
+def cdf_gaps(values: DataFrame, value_col: str, group_col: str,
+             within: Sequence[str] = ()) -> DataFrame:
     """Largest gap between each group's empirical CDF and the pooled CDF.
 
-    ``values`` holds one row per observation (value, group).  Returns one
-    row per non-empty group: ``n`` and ``gap``.  The supremum over all x is
-    reached at the group's own values, comparing both the CDF at x and its
-    left limit, so only the group's points need evaluating.
+    ``values`` holds one row per observation (*within, value, group).
+    Returns one row per non-empty (*within, group): ``n`` and ``gap``.  The
+    supremum over all x is reached at the group's own values, comparing both
+    the CDF at x and its left limit, so only the group's points need
+    evaluating.
     """
-    counts = values.groupBy(value_col, group_col).agg(F.count(F.lit(1)).alias("_c"))
-    cum = cumulative_counts(counts, value_col, "_c", [group_col])
-    sizes = (counts.groupBy(group_col).agg(F.sum("_c").alias("n"))
-             .withColumn("_N", F.sum("n").over(Window.partitionBy())))
-    both = cum.join(F.broadcast(sizes), group_col)
+    within = list(within)
+    counts = values.groupBy(*within, value_col, group_col).agg(F.count(F.lit(1)).alias("_c"))
+    cum = cumulative_counts(counts, value_col, "_c", [group_col], within)
+    sizes = (counts.groupBy(*within, group_col).agg(F.sum("_c").alias("n"))
+             .withColumn("_N", F.sum("n").over(Window.partitionBy(*within))))
+    both = cum.join(F.broadcast(sizes), [*within, group_col])
     at = F.abs(F.col("cum_group") / F.col("n") - F.col("cum_all") / F.col("_N"))
     left = F.abs((F.col("cum_group") - F.col("_c")) / F.col("n")
                  - (F.col("cum_all") - F.col("at_all")) / F.col("_N"))
-    return (both.groupBy(group_col, "n")
+    return (both.groupBy(*within, group_col, "n")
             .agg(F.max(F.greatest(at, left)).alias("gap")))
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..operators.blocks import BLOCK_ID, assign_blocks
 from ..operators.sampling import sample_blocks
+from .labelled import truncated
 from ..sources.tables import read_table
 
 SEED = 42
@@ -22,11 +23,12 @@ def events_value_block_histograms(spark: SparkSession, data_dir: str, k: int = 8
                                   pick_seed: int = SEED) -> DataFrame:
     """(block_id, data, count) for n random blocks out of K.
 
-    ``data`` is value truncated toward zero; repeated event ids are told
-    apart by their occurrence, numbered in content order.
+    ``data`` is value truncated toward zero (null for a null or NaN value);
+    repeated event ids are told apart by their occurrence, numbered in
+    content order.
     """
     events = read_table(spark, data_dir, "events")
     blocked = assign_blocks(events, k, seed, ["event_id"], copies_share_key=False)
     picked = sample_blocks(blocked.select(BLOCK_ID, "value"), k, n, pick_seed)
-    return (picked.groupBy(BLOCK_ID, F.col("value").cast("int").alias("data"))
+    return (picked.groupBy(BLOCK_ID, truncated(F.col("value")).alias("data"))
             .agg(F.count(F.lit(1)).alias("count")))

@@ -273,3 +273,38 @@ def records_in_blocks(spark, data_dir, k, seed, cols=None, keep_occ=False) -> Da
         df = df.select(*cols)
     return with_blocks(df, k, seed, keep_occ=keep_occ)
 
+
+
+# -- how well do blocks mirror the whole? -----------------------------------------
+
+def block_representativeness(spark, data_dir, k: int = K, seed: int = SEED) -> DataFrame:
+    """Per block, the KS distance of every feature's distribution from the
+    whole table's: the largest and mean gap over the 28 features and how
+    many features lie within the DKW bound for the block's size."""
+    df = with_blocks(records(spark, data_dir).select("rec_id", "features"), k, seed)
+    vals = feat.feature_values(df, feat.WIDTH, keep=[BLOCK_ID])
+    gaps = cdf_gaps(vals, "value", BLOCK_ID, within=["feature"])
+    return (gaps.groupBy(BLOCK_ID)
+            .agg(F.count(F.lit(1)).cast("int").alias("n_features"),
+                 F.max("gap").alias("max_gap"),
+                 F.avg("gap").alias("mean_gap"),
+                 F.count_if(F.col("gap") <= dkw_bound("n")).cast("int").alias("n_within")))
+
+
+def block_ensemble_mean(spark, data_dir, k: int = 100, seed: int = SEED, pick_seed: int = SEED,
+                        i: int = 0, m_max: int = 10) -> DataFrame:
+    """Mean of feature i estimated by averaging the means of the first m
+    random blocks (m = 1..m_max), with the between-block standard error,
+    beside the whole table's mean."""
+    df = with_blocks(records(spark, data_dir).select("rec_id", "features"), k, seed)
+    v = feat.counted_element(i)
+    per = df.groupBy(BLOCK_ID).agg(F.avg(v).alias("_mean"), F.count(v).alias("_n"))
+    order = block_order(k, pick_seed)[:m_max]
+    steps = spark.createDataFrame([(s + 1, b) for s, b in enumerate(order)], "m int, block_id int")
+    w = Window.orderBy("m").rowsBetween(Window.unboundedPreceding, 0)
+    totals = per.agg((F.sum(F.col("_mean") * F.col("_n")) / F.sum("_n")).alias("whole_mean"))
+    run = (steps.join(F.broadcast(per), BLOCK_ID, "left")
+           .select("m", F.avg("_mean").over(w).alias("estimate"),
+                   (F.stddev_samp("_mean").over(w) / F.sqrt(F.col("m"))).alias("std_error")))
+    whole = totals.first()["whole_mean"]
+    return run.select("m", "estimate", "std_error", F.lit(whole).cast("double").alias("whole_mean"))
