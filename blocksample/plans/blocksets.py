@@ -9,6 +9,8 @@ file therefore holds earlier batches before later ones.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,6 +26,7 @@ from ..sources.blockstore import (BATCHES_DIR, read_batches, read_block_set, rea
 from .records import KEY, RECORD_COLUMNS, SEED, records
 
 BLOCK_SET_COLUMNS = RECORD_COLUMNS + [BATCH_ID, BLOCK_ID]
+LOG = logging.getLogger(__name__)
 
 
 def _write_blocks(df: DataFrame, root: str, k: int, seed: int, files_per_block: int | None,
@@ -64,8 +67,13 @@ def block_set_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_ordered_blocks_job(spark, data_dir, k=None, seed=SEED) -> DataFrame:
-    """Build into a fresh folder of the work area and return the rows."""
-    return build_ordered_blocks(spark, data_dir, new_work_path(spark, "ordered-blocks"), k, seed)
+    """Build into a fresh folder of the work area, log rows per block (empty
+    blocks included) and return the stored rows."""
+    root = new_work_path(spark, "ordered-blocks")
+    rows = build_ordered_blocks(spark, data_dir, root, k, seed)
+    report = block_set_report(spark, root).orderBy(BLOCK_ID).collect()
+    LOG.warning("rows per block: %s", ", ".join(f"{r[BLOCK_ID]}={r['n_rows']}" for r in report))
+    return rows
 
 
 def read_chosen_blocks(spark, data_dir, ids=(0, 3), k=None, seed=SEED) -> DataFrame:

@@ -119,10 +119,13 @@ def invalid_records(spark, data_dir) -> DataFrame:
                     F.when(~F.col("_nv"), F.col("_len")).cast("int").alias("n_values")))
 
 
-def validate_records(spark, data_dir, quarantine_path: str) -> DataFrame:
-    """Write the problem rows to ``quarantine_path`` and return them."""
-    invalid_records(spark, data_dir).write.mode("errorifexists").parquet(quarantine_path)
-    return spark.read.parquet(quarantine_path)
+def validate_records(spark, data_dir, quarantine_path: str | None = None) -> DataFrame:
+    """Write the problem rows as a quarantine table (a fresh folder of the
+    work area unless ``quarantine_path`` is given) and return them."""
+    from ..session import new_work_path
+    path = quarantine_path or new_work_path(spark, "records-quarantine")
+    invalid_records(spark, data_dir).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def block_label_balance(spark, data_dir, k: int = K, seed: int = SEED) -> DataFrame:

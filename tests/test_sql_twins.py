@@ -19,6 +19,7 @@ CASES = [
     (records.batch_summary, "batch_file_descriptions"),
     (records.extract_record_feature, "first_feature_of_every_record"),
     (records.invalid_records, "unusable_records_with_first_problem"),
+    (records.validate_records, "unusable_records_with_first_problem"),
     (records.block_label_balance, "signal_share_per_block_k10"),
     (records.block_feature_summary, "feature_stats_per_block_k10"),
     (records.block_whole_cdf_gap, "first_feature_cdf_gap_per_block_k10"),
