@@ -160,15 +160,18 @@ def lineitem_revenue_classifier_compare(spark, data_dir, k: int = 8, seed: int =
                                         pick_seed: int = SEED) -> DataFrame:
     """Logistic regression for a derived high-revenue label, trained on all
     order lines and on one block; split by order so an order's lines stay
-    on one side."""
-    lines = read_table(spark, data_dir, "lineitem")
+    on one side.  Lines missing a feature (and so the label) cannot feed
+    the model and are left out."""
+    lines = read_table(spark, data_dir, "lineitem").where(
+        F.expr(" AND ".join(f"{c} IS NOT NULL AND NOT isnan({c})" for c in LINEITEM_FEATURES)))
     label = (F.col("l_extendedprice") * (1 - F.col("l_discount")) > REVENUE_THRESHOLD)
     rows = lines.select(
         "l_orderkey", "l_partkey", "l_suppkey", "l_linenumber",
         label.cast("double").alias("label"),
         F.array(*[F.col(c).cast("double") for c in LINEITEM_FEATURES]).alias("features"))
     test = rows.where(is_test(["l_orderkey"], seed))
-    train = assign_blocks(rows.where(~is_test(["l_orderkey"], seed)), k, seed,
-                          ["l_orderkey", "l_partkey", "l_suppkey", "l_linenumber"],
+    # Only the order key is always present: a line is the order key plus its
+    # occurrence among the order's lines, numbered in content order.
+    train = assign_blocks(rows.where(~is_test(["l_orderkey"], seed)), k, seed, ["l_orderkey"],
                           copies_share_key=False)
     return _compare(spark, train, test, k, pick_seed, ["logistic_regression"], seed)
