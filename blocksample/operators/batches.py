@@ -7,10 +7,10 @@ name carries an early time stamp ranks early whatever its arrival.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from .distribution import PART, range_partitioned
 from .joins import join_small
 
 BATCH_ID = "batch_id"
@@ -25,9 +25,7 @@ def dense_ranks(values: DataFrame, col: str, name: str) -> DataFrame:
     offsets.
     """
     distinct = values.select(col).where(F.col(col).isNotNull()).distinct()
-    spread = (distinct.repartitionByRange(col)
-              .withColumn("_part", F.spark_partition_id())
-              .persist(StorageLevel.MEMORY_AND_DISK))
+    spread = range_partitioned(distinct, col).withColumnRenamed(PART, "_part")
     local = spread.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part").orderBy(col)))
     sizes = spread.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))

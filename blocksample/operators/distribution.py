@@ -11,21 +11,24 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import work_dir
+
 PART = "_part"
 
 
 def range_partitioned(df: DataFrame, *order_cols: str) -> DataFrame:
     """``df`` range-partitioned on ``order_cols`` with its partition index.
 
-    Persisted, so that the index stays fixed for every later use.
+    Checkpointed to the shared work folder, so the index stays fixed for
+    every later use and survives the loss of executors.
     """
+    work_dir(df.sparkSession)
     return (df.repartitionByRange(*order_cols)
             .withColumn(PART, F.spark_partition_id())
-            .persist(StorageLevel.MEMORY_AND_DISK))
+            .checkpoint(eager=True))
 
 
 def cumulative_counts(counts: DataFrame, value_col: str, count_col: str,
