@@ -45,3 +45,15 @@ def batch_ranks(df: DataFrame, batch_col: str = "batch_file") -> DataFrame:
 def tag_batches(df: DataFrame, batch_col: str = "batch_file") -> DataFrame:
     """Add ``batch_id`` to every row (rows of one file share it)."""
     return join_small(df, batch_ranks(df, batch_col), on=batch_col, how="left")
+
+
+def union_batches(batches: list[DataFrame]) -> DataFrame:
+    """Concatenate batches given in arrival order, keeping every row (UNION
+    ALL), each tagged with its position in the list as ``batch_id``."""
+    if not batches:
+        raise ValueError("no batches to union")
+    tagged = [b.withColumn(BATCH_ID, F.lit(i).cast("int")) for i, b in enumerate(batches)]
+    out = tagged[0]
+    for nxt in tagged[1:]:
+        out = out.unionByName(nxt)
+    return out

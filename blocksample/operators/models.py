@@ -50,6 +50,11 @@ def to_ml(df: DataFrame, label: str = "label", features: str = "features",
                      array_to_vector(F.col(features)).alias("features"))
 
 
+def correct_predictions(predictions: DataFrame) -> DataFrame:
+    """Rows whose prediction equals the label."""
+    return predictions.where(F.col("label") == F.col("prediction"))
+
+
 def accuracy_col() -> Column:
     """Share of rows whose prediction equals the label."""
     return F.avg((F.col("label") == F.col("prediction")).cast("double"))

@@ -84,3 +84,11 @@ def test_chi2_tail_matches_known_values():
     assert abs(chi2_sf(16.918977604620448, 9) - 0.05) < 1e-9
     assert abs(chi2_sf(0.0, 4) - 1.0) < 1e-12
     assert chi2_sf(200.0, 9) < 1e-30
+
+
+def test_union_of_batches_keeps_duplicates_and_tags_order(spark):
+    from blocksample.operators.batches import union_batches
+    a = spark.createDataFrame([(1,), (1,)], "x int")
+    b = spark.createDataFrame([(1,), (2,)], "x int")
+    got = sorted(tuple(r) for r in union_batches([a, b]).collect())
+    assert got == [(1, 0), (1, 0), (1, 1), (2, 1)]

@@ -54,7 +54,7 @@ def test_quantiles_are_exact_order_statistics(spark):
 
 def test_accuracy_counts_label_equal_prediction(spark):
     df = spark.createDataFrame([(0.0, 0.0), (1.0, 1.0), (1.0, 0.0), (2.0, 2.0)], "label double, prediction double")
-    assert df.where("label = prediction").count() == 3
+    assert M.correct_predictions(df).count() == 3
     assert df.agg(M.accuracy_col()).first()[0] == 0.75
 
 
