@@ -17,7 +17,6 @@ from ..operators.batches import BATCH_ID, batch_ranks, tag_batches
 from ..operators.blocks import (BLOCK_ID, assign_blocks, batch_block_balance,
                                 block_positions, block_size_uniformity, block_summary)
 from ..operators.distribution import cdf_gaps, quantiles_by_group
-from ..operators.identity import OCC
 from ..operators.sampling import sample_blocks, train_test_split
 from ..sources.tables import read_table
 
