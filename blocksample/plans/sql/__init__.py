@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what several jobs return.
+"""SQL (DuckDB dialect) stating what several jobs return.
 
 Each file computes one job's result over the input tables registered as
 views under their table names, with the job's default parameters.  The

@@ -1,4 +1,4 @@
-"""Jobs over terrain survey lines (``cover_lines``): class counts,
+"""Jobs over terrain measurement lines (``cover_lines``): class counts,
 whole-table and per-block histograms of one feature, and histogram
 estimates scaled up from a few blocks.
 

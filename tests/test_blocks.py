@@ -1,4 +1,4 @@
-"""Block contract: a partition of the rows, uniform, independent of layout."""
+"""Block properties: a partition of the rows, uniform, independent of layout."""
 
 from pyspark.sql import functions as F
 

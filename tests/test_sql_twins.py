@@ -1,4 +1,4 @@
-"""Each job with a reference SQL file returns what the SQL returns."""
+"""Each job with an SQL file stating its result returns what the SQL returns."""
 
 import math
 import os
