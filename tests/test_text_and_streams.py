@@ -25,6 +25,7 @@ def test_scan_keeps_lines_byte_for_byte(spark):
     # Made-up log lines for the test.
     _write(f"{root}/a/one.log", "first\r\n  spaced  \n\n\tZürich ☃\nlast")
     _write(f"{root}/big.log", "".join(f"row{i}\n" for i in range(50_000)))
+    _write(f"{root}/odd name+50%.log", "x\n")
     _write(f"{root}/_SUCCESS", "")
     _write(f"{root}/.hidden", "secret\n")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
@@ -35,7 +36,8 @@ def test_scan_keeps_lines_byte_for_byte(spark):
         big = df.where("src_file = 'big.log'")
         assert big.count() == 50_000
         assert big.where(F.col("value") != F.concat(F.lit("row"), (F.col("line_no") - 1).cast("string"))).count() == 0
-        assert {r[0] for r in df.select("src_file").distinct().collect()} == {"a/one.log", "big.log"}
+        assert {r[0] for r in df.select("src_file").distinct().collect()} == {
+            "a/one.log", "big.log", "odd name+50%.log"}
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
