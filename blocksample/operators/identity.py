@@ -22,12 +22,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from .distribution import cumulative_counts
+from .joins import join_small
+
 OCC = "_occ"
 _COPIES = "_copies"
 _FIRST = "_first"
 _CHUNK = "_chunk"
 
 DEFAULT_CHUNK = 100_000
+# Keys with more distinct contents than this are numbered without a
+# per-key window.
+DEFAULT_HOT_CONTENTS = 1_000_000
 
 
 def _expand(counted: DataFrame, chunk: int) -> DataFrame:
@@ -49,7 +55,8 @@ def _expand(counted: DataFrame, chunk: int) -> DataFrame:
 
 def with_occurrence(df: DataFrame, key_cols: Sequence[str], *,
                     copies_share_key: bool = True,
-                    chunk: int = DEFAULT_CHUNK) -> DataFrame:
+                    chunk: int = DEFAULT_CHUNK,
+                    hot_contents: int = DEFAULT_HOT_CONTENTS) -> DataFrame:
     """Add ``_occ``: the 1-based occurrence of each row among rows of its key.
 
     ``copies_share_key`` states that rows with equal keys are exact copies
@@ -70,15 +77,39 @@ def with_occurrence(df: DataFrame, key_cols: Sequence[str], *,
                    .withColumn(_FIRST, F.lit(1).cast("long")))
     else:
         counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias(_COPIES))
-        others = [c for c in cols if c not in key_cols]
-        w = (Window.partitionBy(*key_cols)
-             .orderBy(*[F.col(c).asc_nulls_first() for c in others])
-             .rowsBetween(Window.unboundedPreceding, -1))
-        counted = counted.withColumn(
-            _FIRST, F.coalesce(F.sum(_COPIES).over(w), F.lit(0)).cast("long") + 1)
+        counted = _number_contents(counted, key_cols, [c for c in cols if c not in key_cols],
+                                   hot_contents)
     return _expand(counted, chunk)
 
 
+def _number_contents(counted: DataFrame, key_cols: Sequence[str], others: Sequence[str],
+                     hot_contents: int) -> DataFrame:
+    """Add ``_first``, the first occurrence number of each distinct content
+    of a key, contents taken in ascending order (nulls first).
+
+    Keys with at most ``hot_contents`` distinct contents are numbered by a
+    window per key.  Hotter keys (a checked, bounded list: at most
+    rows / hot_contents of them) are numbered by exact cumulative counts
+    over a range partitioning of (key, content), so no key's contents are
+    gathered in one task.
+    """
+    per_key = counted.groupBy(*key_cols).agg(F.count(F.lit(1)).alias("_nd"))
+    hot = (per_key.where(F.col("_nd") > hot_contents).select(*key_cols)
+           .withColumn("_hot", F.lit(True)))
+    flagged = join_small(counted, hot, key_cols, how="left")
+    w = (Window.partitionBy(*key_cols)
+         .orderBy(*[F.col(c).asc_nulls_first() for c in others])
+         .rowsBetween(Window.unboundedPreceding, -1))
+    normal = (flagged.where(F.col("_hot").isNull()).drop("_hot")
+              .withColumn(_FIRST, F.coalesce(F.sum(_COPIES).over(w), F.lit(0)).cast("long") + 1))
+    hot_rows = (flagged.where(F.col("_hot")).drop("_hot")
+                .withColumn("_content", F.struct(*[F.col(c) for c in others])))
+    cum = cumulative_counts(hot_rows, "_content", _COPIES, [], within=key_cols)
+    hot_numbered = (cum.withColumn(_FIRST, (F.col("cum_all") - F.col(_COPIES) + 1).cast("long"))
+                    .drop("_content", "cum_all", "cum_group", "at_all"))
+    return normal.unionByName(hot_numbered.select(*normal.columns))
+
+
 def occurrence_suffix():
     """The occurrence as an optional hash part: only repeats (> 1) add it."""
     return [F.when(F.col(OCC) > 1, F.col(OCC))]

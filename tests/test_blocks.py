@@ -92,3 +92,13 @@ def test_union_of_batches_keeps_duplicates_and_tags_order(spark):
     b = spark.createDataFrame([(1,), (2,)], "x int")
     got = sorted(tuple(r) for r in union_batches([a, b]).collect())
     assert got == [(1, 0), (1, 0), (1, 1), (2, 1)]
+
+
+def test_hot_key_with_many_contents_is_numbered_like_small_keys(spark):
+    rows = [(1, f"v{i % 37:02d}") for i in range(300)] + [(2, "a"), (2, "b"), (2, "a"), (3, None)]
+    df = spark.createDataFrame(rows, "k long, v string")
+    windowed = sorted(tuple(r) for r in with_occurrence(df, ["k"], copies_share_key=False).collect())
+    split = sorted(tuple(r) for r in with_occurrence(df, ["k"], copies_share_key=False,
+                                                     hot_contents=5).collect())
+    assert windowed == split
+    assert sorted(o for k, _, o in split if k == 1) == list(range(1, 301))
