@@ -72,7 +72,8 @@ def build_ordered_text_blocks(spark: SparkSession, input_path: str, root: str,
     lines = scan_text(spark, input_path, root=input_path)
     blocked, k = ordered_text_blocks(lines, k, seed)
     if files_per_block is None:
-        files_per_block = files_per_block_for(lines, k)
+        raw = spark.read.option("recursiveFileLookup", "true").text(input_path)
+        files_per_block = files_per_block_for(raw, k)
     routed = route_to_blocks(blocked, k, seed, LINE_KEY, files_per_block=files_per_block,
                              order_cols=(BATCH_ID, "line_no"), with_occ=False)
     write_text_blocks(routed, root, {"k": k, "seed": seed, "key": LINE_KEY, "order": BATCH_ID})
