@@ -91,3 +91,11 @@ def test_stream_ingest_once_per_file(spark):
     out = sreports.stream_ingest_collision_csv(spark, landing, table, quarantine, ckpt)
     assert sorted((r.src_file, r.line_no) for r in out.collect()) == [("a.csv", 1), ("b.csv", 1), ("b.csv", 2)]
     assert spark.read.parquet(quarantine).count() == 1
+
+
+def test_relative_root_given_as_relative_path(spark):
+    root = tempfile.mkdtemp(prefix="rel-")
+    _write(f"{root}/d/x.log", "one\ntwo\n")
+    rel = os.path.relpath(root)
+    got = sorted((r.src_file, r.line_no) for r in scan_text(spark, rel, root=rel).collect())
+    assert got == [("d/x.log", 1), ("d/x.log", 2)]
