@@ -80,3 +80,30 @@ def test_job_matches_sql(spark, small, duck, job, sql):
     expected = duck.execute(load_sql(sql))
     assert list(df.columns) == [d[0] for d in expected.description]
     assert _rows([tuple(r) for r in df.collect()]) == _rows(expected.fetchall())
+
+
+ODD_CASES = [c for c in CASES if c[0] in (
+    events.events_value_block_histograms, records.assign_record_blocks, records.record_block_summary,
+    records.batch_summary, records.invalid_records, records.block_feature_summary,
+    records.block_whole_cdf_gap, blocksets.build_ordered_blocks_job, labelled.ingest_cover_lines,
+    baskets.parse_basket_lines, baskets.itemset_support)]
+
+
+@pytest.fixture(scope="module")
+def odd_duck(data_root):
+    odd = os.path.join(data_root, "odd")
+    if not os.path.isdir(odd):
+        pytest.skip("no odd tables")
+    con = duckdb.connect()
+    for f in os.listdir(odd):
+        if f.endswith(".parquet"):
+            con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{odd}/{f}')")
+    return con, odd
+
+
+@pytest.mark.parametrize("job,sql", ODD_CASES, ids=["odd-" + c[1] for c in ODD_CASES])
+def test_job_matches_sql_on_odd_rows(spark, odd_duck, job, sql):
+    con, odd = odd_duck
+    df = job(spark, odd)
+    expected = con.execute(load_sql(sql))
+    assert _rows([tuple(r) for r in df.collect()]) == _rows(expected.fetchall())
