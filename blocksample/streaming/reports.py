@@ -16,13 +16,16 @@ from pyspark.sql import functions as F
 
 from ..operators.features import element
 from ..operators.itemsets import parse_baskets
-from ..operators.joins import MAX_BROADCAST_ROWS
 from ..plans.labelled import LABEL_FIRST_CSV, LABEL_LAST_LINES, parse_lines, truncated
 from ..plans.records import LATE_AFTER_HOURS
 from ..sources.text import number_split_lines, relative_to
 from .sinks import per_trigger, epoch_writer, read_epochs, read_latest_snapshot, run_available
 
 
+# Largest number of distinct candidate sets tested inside each basket row.
+MAX_INLINE_SETS = 10_000
+
+
 def _text_stream(spark: SparkSession, landing: str, max_files: int) -> DataFrame:
     return (spark.readStream.option("lineSep", "\n").option("recursiveFileLookup", "true")
             .options(**per_trigger(max_files))
@@ -71,10 +74,10 @@ def stream_itemset_support(spark: SparkSession, landing: str, candidates: DataFr
     tests them with built-in array functions and the matches are counted as
     streaming state.
     """
-    sets = (candidates.select(F.array_sort(F.array_distinct("items")).alias("set"))
-            .distinct().collect() if candidates.count() <= MAX_BROADCAST_ROWS else None)
-    if sets is None:
-        raise ValueError("too many candidate sets to test per basket")
+    distinct_sets = candidates.select(F.array_sort(F.array_distinct("items")).alias("set")).distinct()
+    if distinct_sets.count() > MAX_INLINE_SETS:
+        raise ValueError(f"more than {MAX_INLINE_SETS} candidate sets; count them with the batch job")
+    sets = distinct_sets.collect()
     literal = F.array(*[F.array(*[F.lit(int(x)) for x in r["set"]]).cast("array<int>")
                         for r in sets]) if sets else F.array().cast("array<array<int>>")
     lines = _text_stream(spark, landing, max_files_per_trigger).select(
