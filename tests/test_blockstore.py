@@ -97,3 +97,21 @@ def test_append_equals_building_at_once_and_refuses_repeats(spark, small):
     assert sorted(compacted.select("rec_id", "block_id").collect()) == sorted(want.collect())
     for d in glob.glob(os.path.join(_local(root + "-compact"), "block_id=*")):
         assert len(glob.glob(os.path.join(d, "*.parquet"))) == 1
+
+
+def test_record_with_a_third_of_rows_as_copies_is_spread(spark, small):
+    rows = records(spark, small)
+    n = rows.count()
+    one = rows.limit(1)
+    copies = one.select("*", F.explode(F.sequence(F.lit(1), F.lit(n // 2))).alias("_x")).drop("_x")
+    work = tempfile.mkdtemp(prefix="skew-")
+    rows.unionByName(copies).write.parquet(f"{work}/collision_records.parquet")
+    root = f"{work}/blocks"
+    blocksets.build_ordered_blocks(spark, work, root, k=4, seed=42, files_per_block=2)
+    sizes = [pq.ParquetFile(f).metadata.num_rows
+             for f in glob.glob(os.path.join(root, "block_id=*", "*.parquet"))]
+    assert len(sizes) == 8 and sum(sizes) == n + n // 2
+    assert max(sizes) < 1.5 * min(sizes)
+    hot = one.first()["rec_id"]
+    per_block = read_block_set(spark, root).where(F.col("rec_id") == hot).groupBy("block_id").count().collect()
+    assert len(per_block) == 4
