@@ -75,7 +75,9 @@ def record_block_size_uniformity(spark, data_dir, k: int = K, seed: int = SEED)
 def record_block_positions(spark, data_dir, k: int = K, seed: int = SEED) -> DataFrame:
     """Each row's 1-based position in its block, earlier batches first."""
     df = _blocked_batches(spark, data_dir, k, seed, keep_occ=True)
-    return block_positions(df, k, KEY, seed).select("rec_id", BATCH_ID, BLOCK_ID, "pos")
+    total = records(spark, data_dir).count()
+    return block_positions(df, k, KEY, seed, total_rows=total).select(
+        "rec_id", BATCH_ID, BLOCK_ID, "pos")
 
 
 # -- batch description --------------------------------------------------------
