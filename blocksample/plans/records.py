@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 
 from ..functions.hashing import block_order, pick_ids
 from ..functions.stats import Z_999, dkw_bound
+from ..operators import estimates as est
 from ..operators import features as feat
 from ..operators.batches import BATCH_ID, batch_ranks, tag_batches
 from ..operators.blocks import (BLOCK_ID, assign_blocks, batch_block_balance,
                                 block_positions, block_size_uniformity, block_summary)
-from ..operators.distribution import cdf_gaps, quantiles_by_group
+from ..operators.distribution import cdf_gaps
 from ..operators.sampling import sample_blocks, train_test_split
+from ..sources.blockstore import read_blocks, read_meta
 from ..sources.tables import read_table
 
 TABLE = "collision_records"
@@ -200,42 +202,61 @@ def estimate_feature_means(spark, data_dir, k: int = 100, seed: int = SEED,
                            pick_seed: int = SEED) -> DataFrame:
     """Each feature's mean from one block with a 99.9% half-width."""
     block, _ = _one_block(spark, data_dir, k, seed, pick_seed, ["rec_id", "features"])
-    s = feat.feature_summary(block, None)
-    return s.select(F.col("feature").cast("int").alias("feature"),
-                    F.col("n").cast("long").alias("n"),
-                    F.col("mean").alias("estimate"),
-                    (F.lit(Z_999) * F.col("stddev") / F.sqrt("n")).alias("half_width"))
+    return est.feature_means(block)
 
 
 def estimate_label_rate(spark, data_dir, k: int = 100, seed: int = SEED,
                         pick_seed: int = SEED) -> DataFrame:
     """Signal share from one block with a DKW half-width."""
     block, bid = _one_block(spark, data_dir, k, seed, pick_seed, ["rec_id", "label"])
-    agg = block.where(F.col("label").isNotNull()).agg(
-        F.count(F.lit(1)).alias("n"), F.avg((F.col("label") == 1.0).cast("double")).alias("estimate"))
-    return agg.select(F.lit(bid).cast("int").alias(BLOCK_ID), F.col("n").cast("long").alias("n"),
-                      "estimate", F.when(F.col("n") > 0, dkw_bound("n")).alias("half_width"))
+    return est.label_rate(block, bid)
 
 
 def estimate_row_counts(spark, data_dir, k: int = 100, seed: int = SEED,
                         pick_seed: int = SEED) -> DataFrame:
     """Row count of the table and of each batch seen, scaled up from one block."""
     block, _ = _one_block(spark, data_dir, k, seed, pick_seed, ["rec_id", "batch_file"])
-    per = block.rollup("batch_file").agg(F.count(F.lit(1)).alias("seen"))
-    return per.select("batch_file", F.col("seen").cast("long").alias("seen"),
-                      (F.col("seen") * k).cast("long").alias("estimate"))
-
-
-DEFAULT_QUANTILES = (0.01, 0.25, 0.5, 0.75, 0.99)
+    return est.row_counts(block, k)
 
 
 def approx_feature_quantiles(spark, data_dir, k: int = 100, seed: int = SEED,
-                             pick_seed: int = SEED, probs=DEFAULT_QUANTILES) -> DataFrame:
+                             pick_seed: int = SEED, probs=est.DEFAULT_QUANTILES) -> DataFrame:
     """Whole-table quantiles of every feature estimated from one block."""
     block, _ = _one_block(spark, data_dir, k, seed, pick_seed, ["rec_id", "features"])
-    vals = feat.feature_values(block, feat.WIDTH)
-    q = quantiles_by_group(vals, "value", "feature", probs)
-    return q.select(F.col("feature").cast("int").alias("feature"), "q", "value")
+    return est.feature_quantiles(block, probs)
+
+
+# -- the same estimates from a written block set (only one block is read) ----------
+
+def _stored_block(spark, root: str, pick_seed: int):
+    k = int(read_meta(spark, root)["k"])
+    block_id = pick_ids(k, 1, pick_seed)[0]
+    return read_blocks(spark, root, [block_id]), block_id, k
+
+
+def stored_feature_means(spark, root: str, pick_seed: int = SEED) -> DataFrame:
+    """Feature means from one random block of a written block set."""
+    block, _, _ = _stored_block(spark, root, pick_seed)
+    return est.feature_means(block)
+
+
+def stored_label_rate(spark, root: str, pick_seed: int = SEED) -> DataFrame:
+    """Signal share from one random block of a written block set."""
+    block, block_id, _ = _stored_block(spark, root, pick_seed)
+    return est.label_rate(block, block_id)
+
+
+def stored_row_counts(spark, root: str, pick_seed: int = SEED) -> DataFrame:
+    """Row counts scaled up from one random block of a written block set."""
+    block, _, k = _stored_block(spark, root, pick_seed)
+    return est.row_counts(block, k)
+
+
+def stored_feature_quantiles(spark, root: str, pick_seed: int = SEED,
+                             probs=est.DEFAULT_QUANTILES) -> DataFrame:
+    """Feature quantiles from one random block of a written block set."""
+    block, _, _ = _stored_block(spark, root, pick_seed)
+    return est.feature_quantiles(block, probs)
 
 
 def blocks_needed_for_mean(spark, data_dir, k: int = 100, seed: int = SEED,

@@ -115,3 +115,17 @@ def test_record_with_a_third_of_rows_as_copies_is_spread(spark, small):
     hot = one.first()["rec_id"]
     per_block = read_block_set(spark, root).where(F.col("rec_id") == hot).groupBy("block_id").count().collect()
     assert len(per_block) == 4
+
+
+def test_estimates_from_a_stored_block_equal_those_from_the_table(spark, small, built):
+    from blocksample.plans import records as R
+
+    def rows(df):
+        return sorted((tuple(round(x, 9) if isinstance(x, float) else x for x in r) for r in df.collect()),
+                      key=repr)
+    assert rows(R.stored_label_rate(spark, built, 9)) == rows(R.estimate_label_rate(spark, small, 6, 5, 9))
+    assert rows(R.stored_row_counts(spark, built, 9)) == rows(R.estimate_row_counts(spark, small, 6, 5, 9))
+    assert rows(R.stored_feature_means(spark, built, 9)) == rows(R.estimate_feature_means(spark, small, 6, 5, 9))
+    stored_q = R.stored_feature_quantiles(spark, built, 9)
+    plan = stored_q._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan
