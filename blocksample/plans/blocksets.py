@@ -12,10 +12,10 @@ from __future__ import annotations
 import logging
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.batches import BATCH_ID, batch_ranks
+from ..operators.batches import BATCH_ID, batch_ranks, dense_ranks
 from ..operators.blocks import (BLOCK_ID, block_expr, block_summary, files_per_block_for,
                                 route_to_blocks)
 from ..operators.identity import OCC, with_occurrence
@@ -129,10 +129,10 @@ def append_batches(spark: SparkSession, root: str, new_rows: DataFrame) -> None:
         raise ValueError(f"batch already in the block set: {clash[0]['batch_file']}")
     start = known.agg(F.max(BATCH_ID)).first()[0]
     start = -1 if start is None else int(start)
-    new_ranks = files.select(
-        "batch_file",
-        (F.lit(start) + F.row_number().over(Window.orderBy("_arrived", "batch_file")))
-        .cast("int").alias(BATCH_ID))
+    order = files.select("batch_file", F.struct("_arrived", "batch_file").alias("_order"))
+    ranked = dense_ranks(order, "_order", "_rank")
+    new_ranks = (order.join(ranked, "_order")
+                 .select("batch_file", (F.lit(start + 1) + F.col("_rank")).cast("int").alias(BATCH_ID)))
     tagged = join_small(new_rows, new_ranks, "batch_file")
     numbered = with_occurrence(tagged, KEY, copies_share_key=True)
     # Copies already stored: the stored rec_id column is filtered by the new
@@ -164,7 +164,7 @@ def append_batches_to_blocks(spark, data_dir, cut: str = "2026-01-20 00:00:00",
         k = all_rows.select("batch_file").distinct().count()
     ranks = batch_ranks(early).persist(StorageLevel.MEMORY_AND_DISK)
     tagged = join_small(early, ranks, "batch_file")
-    _write_blocks(tagged, root, k, seed, 1, ranks, {"n_batches": ranks.count()})
+    _write_blocks(tagged, root, k, seed, None, ranks, {"n_batches": ranks.count()})
     append_batches(spark, root, late)
     return read_block_set(spark, root).select("rec_id", "batch_file", "label", "features", BLOCK_ID)
 
@@ -197,7 +197,7 @@ def compact_blocks(spark, data_dir, seed: int = SEED) -> DataFrame:
     k = all_rows.select("batch_file").distinct().count()
     early = all_rows.where(F.col("arrived_at") < cut_ts)
     ranks = batch_ranks(early).persist(StorageLevel.MEMORY_AND_DISK)
-    _write_blocks(join_small(early, ranks, "batch_file"), source, k, seed, 1, ranks,
+    _write_blocks(join_small(early, ranks, "batch_file"), source, k, seed, None, ranks,
                   {"n_batches": ranks.count()})
     append_batches(spark, source, all_rows.where(F.col("arrived_at") >= cut_ts))
     target = new_work_path(spark, "compacted-blocks")
