@@ -99,3 +99,21 @@ def test_relative_root_given_as_relative_path(spark):
     rel = os.path.relpath(root)
     got = sorted((r.src_file, r.line_no) for r in scan_text(spark, rel, root=rel).collect())
     assert got == [("d/x.log", 1), ("d/x.log", 2)]
+
+
+def test_events_streamed_in_three_files_match_batch_blocks(spark, small):
+    from blocksample.operators.blocks import assign_blocks
+    events = spark.read.parquet(f"{small}/events.parquet")
+    work = tempfile.mkdtemp(prefix="events-")
+    landing = f"{work}/landing"
+    os.makedirs(landing)
+    pdf = events.toPandas()
+    days = pdf["ts"].dt.day
+    for i, part in enumerate([pdf[days <= 10], pdf[(days > 10) & (days <= 20)], pdf[days > 20]]):
+        pq.write_table(pa.Table.from_pandas(part, preserve_index=False),
+                       f"{landing}/part-{i}.parquet", coerce_timestamps="us")
+    out = sblocks.stream_blocks(spark, landing, f"{work}/blocks", f"{work}/ckpt", k=8, seed=42,
+                                max_files_per_trigger=1, key_cols=("event_id",))
+    want = assign_blocks(events, 8, 42, ["event_id"], copies_share_key=False)
+    assert sorted(out.select("event_id", BLOCK_ID).collect()) == sorted(want.select("event_id", BLOCK_ID).collect())
+    assert len(spark.read.parquet(f"{work}/blocks").inputFiles()) <= 24
