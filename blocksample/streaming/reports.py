@@ -4,7 +4,8 @@
   file is always processed whole within one micro-batch, so its figures
   are final when written.
 * ``stream_feature_histogram`` and ``stream_itemset_support``: running
-  counts kept as streaming state and snapshotted every trigger.
+  counts kept as streaming state; every trigger writes the counts it
+  changed, and readers take each key's newest count.
 * ``stream_ingest_collision_csv``: parses arriving CSV files into the
   labelled table and the quarantine, once per file across restarts.
 """
@@ -19,7 +20,7 @@ from ..operators.itemsets import parse_baskets
 from ..plans.labelled import LABEL_FIRST_CSV, LABEL_LAST_LINES, parse_lines, truncated
 from ..plans.records import LATE_AFTER_HOURS
 from ..sources.text import number_split_lines, relative_to
-from .sinks import per_trigger, epoch_writer, read_epochs, read_latest_snapshot, run_available
+from .sinks import epoch_writer, per_trigger, read_epochs, read_latest_values, run_available
 
 
 # Largest number of distinct candidate sets tested inside each basket row.
@@ -61,9 +62,9 @@ def stream_feature_histogram(spark: SparkSession, landing: str, out: str, checkp
         F.col("value").alias("line"))
     good, _ = parse_lines(lines, LABEL_LAST_LINES)
     hist = good.groupBy(truncated(element(i)).alias("data")).agg(F.count(F.lit(1)).alias("count"))
-    run_available(hist.writeStream.outputMode("complete")
+    run_available(hist.writeStream.outputMode("update")
                   .foreachBatch(epoch_writer(out, lambda df, _: df)), checkpoint)
-    return read_latest_snapshot(spark, out)
+    return read_latest_values(spark, out, ["data"])
 
 
 def stream_itemset_support(spark: SparkSession, landing: str, candidates: DataFrame, out: str,
@@ -86,9 +87,9 @@ def stream_itemset_support(spark: SparkSession, landing: str, candidates: DataFr
     hits = tx.select(F.explode(F.filter(literal, lambda s: F.size(F.array_except(s, F.col("items"))) == 0))
                      .alias("set"))
     counts = hits.groupBy("set").agg(F.count(F.lit(1)).alias("support"))
-    run_available(counts.writeStream.outputMode("complete")
+    run_available(counts.writeStream.outputMode("update")
                   .foreachBatch(epoch_writer(out, lambda df, _: df)), checkpoint)
-    snap = read_latest_snapshot(spark, out)
+    snap = read_latest_values(spark, out, ["set"])
     cands = candidates.select("cand_id", "items",
                               F.array_sort(F.array_distinct("items")).alias("set"))
     return (cands.join(snap, "set", "left")

@@ -34,6 +34,17 @@ def read_epochs(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("basePath", path).parquet(path)
 
 
+def read_latest_values(spark: SparkSession, path: str, key_cols: Sequence[str]) -> DataFrame:
+    """Current value of every key of an update-mode table: each micro-batch
+    wrote only the keys it changed, so take each key's row of the newest
+    epoch."""
+    rows = read_epochs(spark, path)
+    values = [c for c in rows.columns if c not in (*key_cols, EPOCH)]
+    latest = rows.groupBy(*key_cols).agg(
+        F.max_by(F.struct(*values), F.col(EPOCH)).alias("_v"))
+    return latest.select(*key_cols, "_v.*")
+
+
 def read_latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
     """Rows of the newest epoch of a snapshot table (complete-mode output)."""
     rows = read_epochs(spark, path)
