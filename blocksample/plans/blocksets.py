@@ -12,7 +12,7 @@ from __future__ import annotations
 import logging
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.batches import BATCH_ID, batch_ranks, dense_ranks
@@ -22,7 +22,7 @@ from ..operators.identity import OCC, with_occurrence
 from ..operators.joins import join_small
 from ..session import new_work_path
 from ..sources.blockstore import (BATCHES_DIR, read_batches, read_block_set, read_blocks,
-                                  read_meta, write_block_set)
+                                  read_meta, write_block_set, write_meta)
 from .records import KEY, RECORD_COLUMNS, SEED, records
 
 BLOCK_SET_COLUMNS = RECORD_COLUMNS + [BATCH_ID, BLOCK_ID]
@@ -204,3 +204,43 @@ def compact_blocks(spark, data_dir, seed: int = SEED) -> DataFrame:
     return compact(spark, source, target).select(
         "rec_id", "batch_file", "label", "features", BLOCK_ID)
 
+
+
+def block_set_health(spark: SparkSession, root: str) -> DataFrame:
+    """Check a written block set block by block.
+
+    One row per block id 0..K-1: rows and files stored, the batch range,
+    whether every file of the block keeps batch order (``ordered``), and
+    whether the block's id lies inside [0, K) (``in_range``; blocks
+    outside it appear as extra rows).  Row order inside a file comes from
+    the Parquet row index, and each file is checked by its own window, so
+    no block is gathered in one task.
+    """
+    k = int(read_meta(spark, root)["k"])
+    rows = read_block_set(spark, root).select(
+        BLOCK_ID, BATCH_ID, F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.row_index").alias("_row"))
+    w = Window.partitionBy("_file").orderBy("_row")
+    flagged = rows.withColumn("_back", F.lag(BATCH_ID).over(w) > F.col(BATCH_ID))
+    per_block = flagged.groupBy(BLOCK_ID).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.countDistinct("_file").alias("n_files"),
+        F.min(BATCH_ID).alias("min_batch"),
+        F.max(BATCH_ID).alias("max_batch"),
+        F.count_if(F.coalesce("_back", F.lit(False))).alias("_out_of_order"))
+    ids = spark.range(k).select(F.col("id").cast("int").alias(BLOCK_ID))
+    full = ids.join(per_block, BLOCK_ID, "full")
+    return full.select(
+        BLOCK_ID,
+        F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows"),
+        F.coalesce("n_files", F.lit(0)).cast("long").alias("n_files"),
+        "min_batch", "max_batch",
+        (F.coalesce("_out_of_order", F.lit(0)) == 0).alias("ordered"),
+        ((F.col(BLOCK_ID) >= 0) & (F.col(BLOCK_ID) < k)).alias("in_range"))
+
+
+def block_set_health_job(spark, data_dir, k=None, seed=SEED) -> DataFrame:
+    """Build an ordered block set from the records and check it."""
+    root = new_work_path(spark, "ordered-blocks")
+    build_ordered_blocks(spark, data_dir, root, k, seed)
+    return block_set_health(spark, root)

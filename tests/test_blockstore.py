@@ -129,3 +129,17 @@ def test_estimates_from_a_stored_block_equal_those_from_the_table(spark, small,
     stored_q = R.stored_feature_quantiles(spark, built, 9)
     plan = stored_q._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan
+
+
+def test_health_check_passes_a_built_set_and_catches_disorder(spark, small, built):
+    ok = blocksets.block_set_health(spark, built).collect()
+    assert len(ok) == 6 and all(r.ordered and r.in_range for r in ok)
+    assert sum(r.n_rows for r in ok) == records(spark, small).count()
+    # A set whose files were written without the batch sort.
+    root = tempfile.mkdtemp(prefix="blocks-") + "/unsorted"
+    stored = read_block_set(spark, built)
+    (stored.repartition(1).sortWithinPartitions("block_id", "rec_id")
+     .write.partitionBy("block_id").parquet(root))
+    blocksets.write_meta(spark, root, {"k": 6, "seed": 5})
+    bad = blocksets.block_set_health(spark, root).collect()
+    assert not all(r.ordered for r in bad)
