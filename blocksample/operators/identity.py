@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,6 +35,8 @@ DEFAULT_CHUNK = 100_000
 # Keys with more distinct contents than this are numbered without a
 # per-key window.
 DEFAULT_HOT_CONTENTS = 1_000_000
+# Share of rows sampled to find hot keys.
+HOT_SAMPLE_FRACTION = 0.001
 
 
 def _expand(counted: DataFrame, chunk: int) -> DataFrame:
@@ -56,14 +59,15 @@ def _expand(counted: DataFrame, chunk: int) -> DataFrame:
 def with_occurrence(df: DataFrame, key_cols: Sequence[str], *,
                     copies_share_key: bool = True,
                     chunk: int = DEFAULT_CHUNK,
-                    hot_contents: int = DEFAULT_HOT_CONTENTS) -> DataFrame:
+                    hot_contents: int = DEFAULT_HOT_CONTENTS,
+                    hot_sample_fraction: float = HOT_SAMPLE_FRACTION) -> DataFrame:
     """Add ``_occ``: the 1-based occurrence of each row among rows of its key.
 
     ``copies_share_key`` states that rows with equal keys are exact copies
     (a promise of landed re-deliveries).  Then the numbering is one
     aggregate.  Otherwise distinct contents of one key are numbered in
-    content order with a window over the collapsed rows, so the numbering is
-    still a function of the data alone.
+    content order over the collapsed rows (see :func:`_number_contents`), so
+    the numbering is still a function of the data alone.
     """
     cols = df.columns
     if copies_share_key:
@@ -77,31 +81,40 @@ def with_occurrence(df: DataFrame, key_cols: Sequence[str], *,
                    .withColumn(_FIRST, F.lit(1).cast("long")))
     else:
         counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias(_COPIES))
+        sample = df.select(*key_cols).sample(fraction=hot_sample_fraction, seed=17)
         counted = _number_contents(counted, key_cols, [c for c in cols if c not in key_cols],
-                                   hot_contents)
+                                   hot_contents, sample, hot_sample_fraction)
     return _expand(counted, chunk)
 
 
 def _number_contents(counted: DataFrame, key_cols: Sequence[str], others: Sequence[str],
-                     hot_contents: int) -> DataFrame:
+                     hot_contents: int, sample: DataFrame, fraction: float) -> DataFrame:
     """Add ``_first``, the first occurrence number of each distinct content
     of a key, contents taken in ascending order (nulls first).
 
-    Keys with at most ``hot_contents`` distinct contents are numbered by a
-    window per key.  Hotter keys (a checked, bounded list: at most
-    rows / hot_contents of them) are numbered by exact cumulative counts
-    over a range partitioning of (key, content), so no key's contents are
-    gathered in one task.
+    Keys are numbered by a window per key, except hot keys: those whose
+    row count, estimated from a row sample, exceeds ``hot_contents``.
+    Their contents are numbered by exact cumulative counts over a range
+    partitioning of (key, content), so no key is gathered in one task.  The
+    sample only decides which way a key is numbered; both ways give the
+    same numbers.
     """
-    per_key = counted.groupBy(*key_cols).agg(F.count(F.lit(1)).alias("_nd"))
-    hot = (per_key.where(F.col("_nd") > hot_contents).select(*key_cols)
-           .withColumn("_hot", F.lit(True)))
-    flagged = join_small(counted, hot, key_cols, how="left")
+    hot = (sample.groupBy(*key_cols).agg(F.count(F.lit(1)).alias("_n"))
+           .where(F.col("_n") / F.lit(fraction) > hot_contents)
+           .select(*key_cols).withColumn("_hot", F.lit(True))
+           .persist(StorageLevel.MEMORY_AND_DISK))
     w = (Window.partitionBy(*key_cols)
          .orderBy(*[F.col(c).asc_nulls_first() for c in others])
          .rowsBetween(Window.unboundedPreceding, -1))
-    normal = (flagged.where(F.col("_hot").isNull()).drop("_hot")
-              .withColumn(_FIRST, F.coalesce(F.sum(_COPIES).over(w), F.lit(0)).cast("long") + 1))
+
+    def by_window(rows: DataFrame) -> DataFrame:
+        return rows.withColumn(
+            _FIRST, F.coalesce(F.sum(_COPIES).over(w), F.lit(0)).cast("long") + 1)
+
+    if hot.count() == 0:
+        return by_window(counted)
+    flagged = join_small(counted, hot, key_cols, how="left")
+    normal = by_window(flagged.where(F.col("_hot").isNull()).drop("_hot"))
     hot_rows = (flagged.where(F.col("_hot")).drop("_hot")
                 .withColumn("_content", F.struct(*[F.col(c) for c in others])))
     cum = cumulative_counts(hot_rows, "_content", _COPIES, [], within=key_cols)

@@ -99,6 +99,7 @@ def test_hot_key_with_many_contents_is_numbered_like_small_keys(spark):
     df = spark.createDataFrame(rows, "k long, v string")
     windowed = sorted(tuple(r) for r in with_occurrence(df, ["k"], copies_share_key=False).collect())
     split = sorted(tuple(r) for r in with_occurrence(df, ["k"], copies_share_key=False,
-                                                     hot_contents=5).collect())
+                                                     hot_contents=5,
+                                                     hot_sample_fraction=1.0).collect())
     assert windowed == split
     assert sorted(o for k, _, o in split if k == 1) == list(range(1, 301))
