@@ -151,9 +151,15 @@ def block_label_balance(spark, data_dir, k: int = K, seed: int = SEED) -> DataFr
 def block_feature_summary(spark, data_dir, k: int = K, seed: int = SEED) -> DataFrame:
     """Count, mean, stddev, min, max per block and feature, and for the whole."""
     df = with_blocks(records(spark, data_dir).select("rec_id", "features"), k, seed)
-    return feat.feature_summary(df, BLOCK_ID).select(
+    stats = feat.feature_summary(df, BLOCK_ID).select(
         F.col(BLOCK_ID).cast("int").alias(BLOCK_ID), F.col("feature").cast("int").alias("feature"),
         F.col("n").cast("long").alias("n"), "mean", "stddev", "min", "max")
+    # Every block id 0..K-1 gets its 28 rows, an empty block with n = 0.
+    grid = (spark.range(k).select(F.col("id").cast("int").alias(BLOCK_ID))
+            .select(BLOCK_ID, F.explode(F.sequence(F.lit(0), F.lit(feat.WIDTH - 1))).alias("feature")))
+    blocks = (grid.join(stats.where(F.col(BLOCK_ID).isNotNull()), [BLOCK_ID, "feature"], "left")
+              .withColumn("n", F.coalesce("n", F.lit(0)).cast("long")))
+    return blocks.unionByName(stats.where(F.col(BLOCK_ID).isNull()))
 
 
 def block_whole_cdf_gap(spark, data_dir, k: int = K, seed: int = SEED, i: int = 0) -> DataFrame:

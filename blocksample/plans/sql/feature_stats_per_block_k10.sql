@@ -10,8 +10,14 @@ b AS (
 v AS (
   SELECT block_id, (g.i - 1)::INT AS feature, features[g.i] AS value
   FROM b, range(1, 29) g(i)),
-ok AS (SELECT * FROM v WHERE value IS NOT NULL AND NOT isnan(value))
-SELECT block_id, feature, count(value) AS n, avg(value) AS mean,
-       CASE WHEN count(value) >= 2 THEN stddev_samp(value) END AS stddev,
-       min(value) AS min, max(value) AS max
-FROM ok GROUP BY GROUPING SETS ((block_id, feature), (feature))
+ok AS (SELECT * FROM v WHERE value IS NOT NULL AND NOT isnan(value)),
+stats AS (
+  SELECT block_id, feature, count(value) AS n, avg(value) AS mean,
+         CASE WHEN count(value) >= 2 THEN stddev_samp(value) END AS stddev,
+         min(value) AS min, max(value) AS max
+  FROM ok GROUP BY GROUPING SETS ((block_id, feature), (feature))),
+grid AS (SELECT b.id::INT AS block_id, f.id::INT AS feature FROM range(10) b(id), range(28) f(id))
+SELECT g.block_id, g.feature, coalesce(s.n, 0) AS n, s.mean, s.stddev, s.min, s.max
+FROM grid g LEFT JOIN stats s ON s.block_id = g.block_id AND s.feature = g.feature
+UNION ALL
+SELECT * FROM stats WHERE block_id IS NULL
