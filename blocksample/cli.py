@@ -6,6 +6,7 @@
     python -m blocksample.cli append-batches ROOT NEW_RECORDS
     python -m blocksample.cli compact ROOT TARGET
     python -m blocksample.cli report ROOT
+    python -m blocksample.cli health ROOT
 
 Run them with ``spark-submit`` on a cluster (the session's own settings,
 including ``spark.checkpoint.dir``, are used) or directly in local mode.
@@ -57,6 +58,9 @@ def main(argv: list[str] | None = None) -> None:
     p = sub.add_parser("report", help="rows and batches per block")
     p.add_argument("root")
 
+    p = sub.add_parser("health", help="check rows, files and batch order of every block")
+    p.add_argument("root")
+
     args = parser.parse_args(argv)
     spark = get_session()
     if args.command == "ingest":
@@ -74,6 +78,8 @@ def main(argv: list[str] | None = None) -> None:
         blocksets.compact(spark, args.root, args.target)
     elif args.command == "report":
         blocksets.block_set_report(spark, args.root).orderBy("block_id").show(1000)
+    elif args.command == "health":
+        blocksets.block_set_health(spark, args.root).orderBy("block_id").show(1000)
 
 
 if __name__ == "__main__":

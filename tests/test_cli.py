@@ -9,6 +9,7 @@ def test_build_report_read_and_ingest(spark, small):
     work = tempfile.mkdtemp(prefix="cli-")
     cli.main(["build-blocks", small, f"{work}/blocks", "--k", "5", "--seed", "3"])
     assert read_meta(spark, f"{work}/blocks")["k"] == 5
+    cli.main(["health", f"{work}/blocks"])
     cli.main(["read-blocks", f"{work}/blocks", f"{work}/chosen", "--ids", "1,4"])
     ids = {r[0] for r in spark.read.parquet(f"{work}/chosen").select("block_id").distinct().collect()}
     assert ids <= {1, 4}
