@@ -34,6 +34,7 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("output")
     p.add_argument("--mode", choices=["quarantine", "strict"], default="quarantine")
     p.add_argument("--layout", choices=["label-first", "label-last"], default="label-first")
+    p.add_argument("--files", type=int, default=None)
 
     p = sub.add_parser("build-blocks", help="landed records to an ordered block set")
     p.add_argument("data_dir")
@@ -65,7 +66,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = get_session()
     if args.command == "ingest":
         layout = labelled.LABEL_FIRST_CSV if args.layout == "label-first" else labelled.LABEL_LAST_LINES
-        labelled.ingest_files(spark, args.input, args.output, args.mode, layout)
+        labelled.ingest_files(spark, args.input, args.output, args.mode, layout, args.files)
     elif args.command == "build-blocks":
         blocksets.build_ordered_blocks(spark, args.data_dir, args.root, args.k, args.seed,
                                        args.files_per_block)

@@ -102,7 +102,7 @@ def write_labelled(good: DataFrame, bad: DataFrame, output_path: str, files: int
 
 
 def ingest_files(spark: SparkSession, input_path: str, output_path: str, mode: str = "quarantine",
-                 layout: Layout = LABEL_FIRST_CSV) -> DataFrame:
+                 layout: Layout = LABEL_FIRST_CSV, files: int | None = None) -> DataFrame:
     """Job entry point: read delivered text files, parse, write, return rows.
 
     ``mode`` is ``"quarantine"`` (invalid lines set aside) or ``"strict"``
@@ -113,33 +113,35 @@ def ingest_files(spark: SparkSession, input_path: str, output_path: str, mode: s
         raise ValueError("mode must be 'quarantine' or 'strict'")
     lines = scan_text(spark, input_path, root=input_path)
     good, bad = parse_lines(lines, layout, "value", strict=(mode == "strict"))
-    write_labelled(good, bad, output_path, layout.files)
+    write_labelled(good, bad, output_path, files or layout.files)
     return spark.read.parquet(output_path)
 
 
 # -- jobs over the delivered-line tables ----------------------------------------
 
-def _ingest_table(spark, data_dir, table, layout, output_path, mode):
+def _ingest_table(spark, data_dir, table, layout, output_path, mode, files=None):
     lines = read_table(spark, data_dir, table)
     good, bad = parse_lines(lines, layout, "line", strict=(mode == "strict"))
-    write_labelled(good, bad, output_path, layout.files)
+    write_labelled(good, bad, output_path, files or layout.files)
     return spark.read.parquet(output_path)
 
 
 def ingest_collision_csv(spark, data_dir, output_path: str | None = None,
-                         mode: str = "quarantine") -> DataFrame:
-    """Label-first measurement lines to a labelled table (100 files)."""
+                         mode: str = "quarantine", files: int | None = None) -> DataFrame:
+    """Label-first measurement lines to a labelled table (100 files unless
+    ``files`` says otherwise)."""
     from ..session import new_work_path
     out = output_path or new_work_path(spark, "collisions-labelled")
-    return _ingest_table(spark, data_dir, "collision_csv", LABEL_FIRST_CSV, out, mode)
+    return _ingest_table(spark, data_dir, "collision_csv", LABEL_FIRST_CSV, out, mode, files)
 
 
 def ingest_cover_lines(spark, data_dir, output_path: str | None = None,
-                       mode: str = "quarantine") -> DataFrame:
-    """Label-last terrain lines to a labelled table (12 files)."""
+                       mode: str = "quarantine", files: int | None = None) -> DataFrame:
+    """Label-last terrain lines to a labelled table (12 files unless
+    ``files`` says otherwise)."""
     from ..session import new_work_path
     out = output_path or new_work_path(spark, "cover-labelled")
-    return _ingest_table(spark, data_dir, "cover_lines", LABEL_LAST_LINES, out, mode)
+    return _ingest_table(spark, data_dir, "cover_lines", LABEL_LAST_LINES, out, mode, files)
 
 
 def cover_rows(spark, data_dir) -> DataFrame:
