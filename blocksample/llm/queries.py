@@ -5,11 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..sources.tables import read_table
+from .decontamination import contaminated_documents
 from .exact_dedup import exact_copies
+from .near_dedup import near_copies
 from .packing import packed_sequences
+from .passages import repeated_passages
+from .quality import scored_documents
 from .sharding import assign_shards
 from .token_files import token_file_digests
 from .tokens import tokenizer_path
+from .warc import archived_pages
 
 
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,20 +40,25 @@ def document_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str |
 
 
 def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
-    raise NotImplementedError
+    """Archive all pages as WARC records and read them back by the index."""
+    return archived_pages(read_table(spark, data_dir, "pages"))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    raise NotImplementedError
+    """Quality score of every document."""
+    return scored_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
 
 
 def document_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
-    raise NotImplementedError
+    """Groups of documents that share 85% of their three-word shingles."""
+    return near_copies(read_table(spark, data_dir, "documents"), 3, 0.85)
 
 
 def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    raise NotImplementedError
+    """Benchmark passages of ten words or more in every document."""
+    return contaminated_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    raise NotImplementedError
+    """What is left of every document without repeated passages."""
+    return repeated_passages(read_table(spark, data_dir, "documents"))
