@@ -35,8 +35,9 @@ from .suffixes import suffix_array
 
 WINDOW = 50
 GRAM = 20
-BLOCK_BYTES = 1_000_000
-RANGE_BYTES = 32_000_000  # of text per range owner
+BLOCK_BYTES = 500_000
+SORT_BYTES = 500_000
+RANGE_BYTES = 8_000_000  # of text per range owner
 NO_ID = -(1 << 63)
 
 _BYTE_HASH = np.random.default_rng(20).integers(1, 1 << 63, 256, np.uint64) | np.uint64(1)
@@ -151,20 +152,14 @@ def _distinct_segments(path: str, shared: np.ndarray) -> tuple[dict[bytes, int],
     return numbers, hashes, lowest
 
 
-def lowest_owners(parts: list[bytes], hashes: np.ndarray, lowest: np.ndarray) -> list[np.ndarray]:
-    """For every window of every segment, the smallest id of a document that
-    has it.  Segments are distinct."""
-    owners = [np.full(len(p) - WINDOW + 1, low, np.int64) for p, low in zip(parts, lowest.tolist())]
-    _, inverse, count = np.unique(hashes, return_inverse=True, return_counts=True)
-    several = np.flatnonzero(count[inverse] > 1)  # a segment alone with its hash keeps its own id
-    if not len(several):
-        return owners
-    sizes = np.array([len(parts[i]) for i in several]) + 1
-    text = b"\0".join(parts[i] for i in several) + b"\0" * 8
+def _suffix_owners(parts: list[bytes], lowest: np.ndarray) -> list[np.ndarray]:
+    """Smallest owner of every window, by sorting the suffixes of all parts."""
+    sizes = np.array([len(p) for p in parts]) + 1
+    text = b"\0".join(parts) + b"\0" * 8
     symbols = np.frombuffer(text, np.uint8)[:sizes.sum()].astype(np.int64) + 1
     starts = np.cumsum(sizes) - sizes
     symbols[starts + sizes - 1] = 0
-    part = np.repeat(np.arange(len(several)), sizes)
+    part = np.repeat(np.arange(len(parts)), sizes)
     place = np.arange(len(symbols)) - starts[part]
     order = suffix_array(symbols)
     order = order[place[order] + WINDOW < sizes[part[order]]]
@@ -174,12 +169,37 @@ def lowest_owners(parts: list[bytes], hashes: np.ndarray, lowest: np.ndarray) ->
     for at in (*range(0, WINDOW - 8, 8), WINDOW - 8):
         word = words[order + at]
         new[1:] |= word[1:] != word[:-1]
-    first = np.flatnonzero(new)
-    low = np.minimum.reduceat(lowest[several][part[order]], first)[np.cumsum(new) - 1]
+    low = np.minimum.reduceat(lowest[part[order]], np.flatnonzero(new))[np.cumsum(new) - 1]
     owner = np.empty(len(symbols), np.int64)
     owner[order] = low
-    for i, start in zip(several.tolist(), starts.tolist()):
-        owners[i] = owner[start:start + len(owners[i])]
+    return [owner[a:a + size - WINDOW] for a, size in zip(starts.tolist(), sizes.tolist())]
+
+
+def lowest_owners(parts: list[bytes], hashes: np.ndarray, lowest: np.ndarray) -> list[np.ndarray]:
+    """For every window of every segment, the smallest id of a document that
+    has it.  Segments are distinct.
+
+    Segments with different hashes have no window in common, so they are
+    sorted in batches of whole hashes, about ``SORT_BYTES`` each.
+    """
+    owners: list[np.ndarray | None] = [None] * len(parts)
+    order = np.argsort(hashes, kind="stable")
+    ranked, order = hashes[order].tolist(), order.tolist()
+    batch, size, i = [], 0, 0
+    while i < len(order):
+        j = i + 1
+        while j < len(order) and ranked[j] == ranked[i]:
+            j += 1
+        if j == i + 1:  # alone with its hash: it keeps its own id
+            owners[order[i]] = np.full(len(parts[order[i]]) - WINDOW + 1, lowest[order[i]], np.int64)
+        else:
+            batch += order[i:j]
+            size += sum(len(parts[k]) for k in order[i:j])
+        i = j
+        if batch and (size >= SORT_BYTES or i == len(order)):
+            for k, owner in zip(batch, _suffix_owners([parts[k] for k in batch], lowest[batch])):
+                owners[k] = owner
+            batch, size = [], 0
     return owners
 
 
