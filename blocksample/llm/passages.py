@@ -30,14 +30,16 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import new_work_path
 from .storage import open_path, staged
 from .suffixes import suffix_array
 
 WINDOW = 50
 GRAM = 20
+CHUNK_ROWS = 2_000
 BLOCK_BYTES = 500_000
-SORT_BYTES = 500_000
-RANGE_BYTES = 8_000_000  # of text per range owner
+SORT_BYTES = 250_000
+RANGE_BYTES = 4_000_000  # of text per range owner
 NO_ID = -(1 << 63)
 
 _BYTE_HASH = np.random.default_rng(20).integers(1, 1 << 63, 256, np.uint64) | np.uint64(1)
@@ -175,14 +177,14 @@ def _suffix_owners(parts: list[bytes], lowest: np.ndarray) -> list[np.ndarray]:
     return [owner[a:a + size - WINDOW] for a, size in zip(starts.tolist(), sizes.tolist())]
 
 
-def lowest_owners(parts: list[bytes], hashes: np.ndarray, lowest: np.ndarray) -> list[np.ndarray]:
-    """For every window of every segment, the smallest id of a document that
-    has it.  Segments are distinct.
+def lowest_owners(parts: list[bytes], hashes: np.ndarray, lowest: np.ndarray) -> list[list[tuple[int, int, int]]]:
+    """For every segment, runs of windows (first, end) with the smallest id of
+    a document that has them.  Segments are distinct.
 
     Segments with different hashes have no window in common, so they are
     sorted in batches of whole hashes, about ``SORT_BYTES`` each.
     """
-    owners: list[np.ndarray | None] = [None] * len(parts)
+    owners: list[list[tuple[int, int, int]]] = [[]] * len(parts)
     order = np.argsort(hashes, kind="stable")
     ranked, order = hashes[order].tolist(), order.tolist()
     batch, size, i = [], 0, 0
@@ -191,14 +193,15 @@ def lowest_owners(parts: list[bytes], hashes: np.ndarray, lowest: np.ndarray) ->
         while j < len(order) and ranked[j] == ranked[i]:
             j += 1
         if j == i + 1:  # alone with its hash: it keeps its own id
-            owners[order[i]] = np.full(len(parts[order[i]]) - WINDOW + 1, lowest[order[i]], np.int64)
+            owners[order[i]] = [(0, len(parts[order[i]]) - WINDOW + 1, int(lowest[order[i]]))]
         else:
             batch += order[i:j]
             size += sum(len(parts[k]) for k in order[i:j])
         i = j
         if batch and (size >= SORT_BYTES or i == len(order)):
             for k, owner in zip(batch, _suffix_owners([parts[k] for k in batch], lowest[batch])):
-                owners[k] = owner
+                edges = [0, *(np.flatnonzero(owner[1:] != owner[:-1]) + 1).tolist(), len(owner)]
+                owners[k] = [(a, b, int(owner[a])) for a, b in zip(edges, edges[1:])]
             batch, size = [], 0
     return owners
 
@@ -213,7 +216,9 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    chunks = sorted(staged(texts, "passage-chunks").inputFiles())
+    folder = new_work_path(spark, "passage-chunks")
+    texts.write.option("maxRecordsPerFile", CHUNK_ROWS).parquet(folder)
+    chunks = sorted(spark.read.schema(texts.schema).parquet(folder).inputFiles())
     total = docs.select(F.sum(F.octet_length(text_col))).first()[0] or 0
     ranges = -(-total // RANGE_BYTES) + 12
     per_chunk = spark.range(0, len(chunks), 1, max(1, len(chunks)))
@@ -273,11 +278,8 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         owners = lowest_owners(list(known), np.array(hashes, np.uint64), np.array(lowest, np.int64))
         answers = []
         for row, mine in zip(pdf.itertuples(), where):
-            runs = []
-            for number, at in zip(np.frombuffer(row.numbers, "<u4").tolist(), mine):
-                owner = owners[at]
-                edges = [0, *(np.flatnonzero(owner[1:] != owner[:-1]) + 1).tolist(), len(owner)]
-                runs += [(number, a, b, int(owner[a])) for a, b in zip(edges, edges[1:])]
+            runs = [(number, *run) for number, at in zip(np.frombuffer(row.numbers, "<u4").tolist(), mine)
+                    for run in owners[at]]
             answers.append(np.array(runs, np.int64).tobytes())
         return pd.DataFrame({"chunk": pdf["chunk"], "range": pdf["range"], "runs": answers})
 
