@@ -51,7 +51,8 @@ def _power(n: int) -> np.uint64:
 
 
 def window_hashes(data: np.ndarray) -> np.ndarray:
-    """For each 50-byte window, the smallest hash of the 20-byte strings in it."""
+    """For each 50-byte window, the smallest hash of the 20-byte strings in it,
+    hashed once more because smallest values crowd near zero."""
     step = {1: _BYTE_HASH[data]}
     for n in (1, 2, 4, 8):
         step[2 * n] = step[n][:-n] * _power(n) + step[n][n:]
@@ -62,7 +63,9 @@ def window_hashes(data: np.ndarray) -> np.ndarray:
     while 2 * width <= WINDOW - GRAM + 1:
         low, width = np.minimum(low[:-width], low[width:]), 2 * width
     rest = WINDOW - GRAM + 1 - width
-    return np.minimum(low[:len(low) - rest], low[rest:])
+    low = np.minimum(low[:len(low) - rest], low[rest:])
+    low = (low ^ (low >> np.uint64(32))) * _FACTOR
+    return low ^ (low >> np.uint64(32))
 
 
 def read_blocks(path: str) -> Iterator[tuple[list[int], list[bytes]]]:
