@@ -25,8 +25,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 import pyarrow.parquet as pq
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -220,7 +220,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     folder = new_work_path(spark, "passage-chunks")
-    texts.write.option("maxRecordsPerFile", CHUNK_ROWS).parquet(folder)
+    texts.write.option("maxRecordsPerFile", CHUNK_ROWS).option("compression", "zstd").parquet(folder)
     chunks = sorted(spark.read.schema(texts.schema).parquet(folder).inputFiles())
     total = docs.select(F.sum(F.octet_length(text_col))).first()[0] or 0
     ranges = -(-total // RANGE_BYTES) + 12
@@ -259,7 +259,8 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
             if len(mine):
                 own = [parts[i] for i in mine.tolist()]
                 rows.append((int(owner[mine[0]]), chunk, mine.astype("<u4").tobytes(), hashes[mine].tobytes(),
-                             lowest[mine].tobytes(), np.array([len(p) for p in own], "<u4").tobytes(), b"".join(own)))
+                             lowest[mine].tobytes(), np.array([len(p) for p in own], "<u4").tobytes(),
+                             zstandard.compress(b"".join(own))))
         return pd.DataFrame(rows, columns=["range", "chunk", "numbers", "hashes", "lowest", "sizes", "text"])
 
     def find_owners(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -267,10 +268,10 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         hashes, lowest, where = [], [], []
         for row in pdf.itertuples():
             ends = np.cumsum(np.frombuffer(row.sizes, "<u4").astype(np.int64)).tolist()
-            mine = []
+            mine, text = [], zstandard.decompress(row.text)
             for a, b, value, low in zip([0, *ends], ends, np.frombuffer(row.hashes, np.uint64).tolist(),
                                         np.frombuffer(row.lowest, np.int64).tolist()):
-                at = known.setdefault(row.text[a:b], len(known))
+                at = known.setdefault(text[a:b], len(known))
                 if at == len(hashes):
                     hashes.append(value)
                     lowest.append(low)
