@@ -22,8 +22,8 @@ SPLIT_SALT = "split"
 PICK_SALT = "pick"
 FILE_SALT = "file"
 
-# Resolution of the split threshold: shares are taken in steps of 1/10000.
-SPLIT_RESOLUTION = 10000
+# Seeded hashes lie in [0, 2^HASH_BITS).
+HASH_BITS = 60
 
 
 def _as_column(c: str | Column) -> Column:
@@ -52,11 +52,6 @@ def seeded_hash(seed: int | str, salt: str, *keys: str | Column,
     return F.coalesce(F.conv(F.substring(digest, 1, 15), 16, 10).cast("bigint"), F.lit(0).cast("bigint"))
 
 
-def fast_hash(seed: int | str, salt: str, *keys: str | Column) -> Column:
-    """A cheaper 64-bit alternative (xxhash64) with no SQL twin elsewhere."""
-    h = F.xxhash64(F.lit(str(seed)), F.lit(salt), *[_as_column(k) for k in keys])
-    return F.abs(h % F.lit(1 << 60))
-
 
 def bucket(hash_col: Column, n: int) -> Column:
     """Map a hash to ``[0, n)`` as INT."""

@@ -41,7 +41,7 @@ def all_decimal(arr: Column) -> Column:
 
 
 def to_doubles(arr: Column) -> Column:
-    return F.transform(arr, lambda c: trim_ws(c).cast("double"))
+    return F.transform(arr, lambda c: trim_ws(c).try_cast("double"))
 
 
 def first_bad_decimal(arr: Column) -> Column:

@@ -50,9 +50,6 @@ def assign_blocks(df: DataFrame, k: int, seed: int, key_cols: Sequence[str], *,
 
 # Target size of one written block file, used to choose files per block.
 TARGET_FILE_BYTES = 512 * 1024 * 1024
-# Upper bound on write tasks of one block-set write (estimates of derived
-# plans can be far too large).
-MAX_WRITE_TASKS = 200_000
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -65,9 +62,9 @@ def estimated_bytes(df: DataFrame) -> int:
 def files_per_block_for(df: DataFrame, k: int, target_bytes: int = TARGET_FILE_BYTES) -> int:
     """Files per block so that each written file holds about
     ``target_bytes``: a block of a 100 TB table with K = 100 is written by
-    hundreds of tasks, not one."""
-    wanted = math.ceil(estimated_bytes(df) / k / target_bytes)
-    return max(1, min(wanted, MAX_WRITE_TASKS // k))
+    hundreds of tasks, not one.  ``df`` should be a plain scan: the estimate
+    of a joined plan can be far too large."""
+    return max(1, math.ceil(estimated_bytes(df) / k / target_bytes))
 
 
 def route_to_blocks(df: DataFrame, k: int, seed: int, key_cols: Sequence[str], *,

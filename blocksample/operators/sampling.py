@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.hashing import SPLIT_RESOLUTION, SPLIT_SALT, pick_ids, seeded_hash
+from ..functions.hashing import HASH_BITS, SPLIT_SALT, pick_ids, seeded_hash
 from .blocks import BLOCK_ID
 
 
@@ -31,8 +31,7 @@ def is_test(key_cols: Sequence[str], seed: int, test_share: float = 0.1) -> Colu
     key share a side and reruns agree."""
     if not 0.0 <= test_share <= 1.0:
         raise ValueError("test share must lie in [0, 1]")
-    cut = int(round(test_share * SPLIT_RESOLUTION))
-    return F.pmod(seeded_hash(seed, SPLIT_SALT, *key_cols), F.lit(SPLIT_RESOLUTION)) < cut
+    return seeded_hash(seed, SPLIT_SALT, *key_cols) < int(test_share * (1 << HASH_BITS))
 
 
 def train_test_split(df: DataFrame, key_cols: Sequence[str], seed: int,

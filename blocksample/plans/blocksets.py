@@ -124,7 +124,10 @@ def append_batches(spark: SparkSession, root: str, new_rows: DataFrame) -> None:
     known = read_batches(spark, root)
     files = (new_rows.groupBy("batch_file").agg(F.min("arrived_at").alias("_arrived"))
              .persist(StorageLevel.MEMORY_AND_DISK))
-    clash = files.join(known, "batch_file", "left_semi").limit(1).collect()
+    # Rows are written before the batch list, so both are asked: an append that
+    # broke off in between is refused when it is tried again, not repeated.
+    stored = known.select("batch_file").unionByName(read_block_set(spark, root).select("batch_file"))
+    clash = files.join(stored, "batch_file", "left_semi").limit(1).collect()
     if clash:
         raise ValueError(f"batch already in the block set: {clash[0]['batch_file']}")
     start = known.agg(F.max(BATCH_ID)).first()[0]
@@ -164,7 +167,8 @@ def append_batches_to_blocks(spark, data_dir, cut: str = "2026-01-20 00:00:00",
         k = all_rows.select("batch_file").distinct().count()
     ranks = batch_ranks(early).persist(StorageLevel.MEMORY_AND_DISK)
     tagged = join_small(early, ranks, "batch_file")
-    _write_blocks(tagged, root, k, seed, None, ranks, {"n_batches": ranks.count()})
+    _write_blocks(tagged, root, k, seed, files_per_block_for(all_rows, k), ranks,
+                  {"n_batches": ranks.count()})
     append_batches(spark, root, late)
     return read_block_set(spark, root).select("rec_id", "batch_file", "label", "features", BLOCK_ID)
 
@@ -197,7 +201,8 @@ def compact_blocks(spark, data_dir, seed: int = SEED) -> DataFrame:
     k = all_rows.select("batch_file").distinct().count()
     early = all_rows.where(F.col("arrived_at") < cut_ts)
     ranks = batch_ranks(early).persist(StorageLevel.MEMORY_AND_DISK)
-    _write_blocks(join_small(early, ranks, "batch_file"), source, k, seed, None, ranks,
+    _write_blocks(join_small(early, ranks, "batch_file"), source, k, seed,
+                  files_per_block_for(all_rows, k), ranks,
                   {"n_batches": ranks.count()})
     append_batches(spark, source, all_rows.where(F.col("arrived_at") >= cut_ts))
     target = new_work_path(spark, "compacted-blocks")

@@ -160,15 +160,17 @@ def lineitem_revenue_classifier_compare(spark, data_dir, k: int = 8, seed: int =
                                         pick_seed: int = SEED) -> DataFrame:
     """Logistic regression for a derived high-revenue label, trained on all
     order lines and on one block; split by order so an order's lines stay
-    on one side.  Lines missing a feature (and so the label) cannot feed
-    the model and are left out."""
-    lines = read_table(spark, data_dir, "lineitem").where(
-        F.expr(" AND ".join(f"{c} IS NOT NULL AND NOT isnan({c})" for c in LINEITEM_FEATURES)))
+    on one side.  A line without a price or discount is not high-revenue;
+    missing features take the mean of the training side."""
+    present = {c: F.when(~F.isnan(F.col(c).cast("double")), F.col(c).cast("double")) for c in LINEITEM_FEATURES}
+    lines = read_table(spark, data_dir, "lineitem").withColumns(present)
+    means = lines.where(~is_test(["l_orderkey"], seed)).agg(
+        *[F.coalesce(F.avg(c), F.lit(0.0)) for c in LINEITEM_FEATURES]).first()
     label = (F.col("l_extendedprice") * (1 - F.col("l_discount")) > REVENUE_THRESHOLD)
     rows = lines.select(
         "l_orderkey", "l_partkey", "l_suppkey", "l_linenumber",
-        label.cast("double").alias("label"),
-        F.array(*[F.col(c).cast("double") for c in LINEITEM_FEATURES]).alias("features"))
+        F.coalesce(label.cast("double"), F.lit(0.0)).alias("label"),
+        F.array(*[F.coalesce(F.col(c), F.lit(m)) for c, m in zip(LINEITEM_FEATURES, means)]).alias("features"))
     test = rows.where(is_test(["l_orderkey"], seed))
     # Only the order key is always present: a line is the order key plus its
     # occurrence among the order's lines, numbered in content order.

@@ -150,5 +150,6 @@ def cover_rows(spark, data_dir) -> DataFrame:
 
 
 def truncated(c: Column) -> Column:
-    """Truncate toward zero to INT (1.7 -> 1, -1.7 -> -1)."""
-    return F.when(c.isNotNull() & ~F.isnan(c), c.cast("int"))
+    """Truncate toward zero to INT (1.7 -> 1, -1.7 -> -1); null for what an
+    INT cannot hold."""
+    return F.when(c.isNotNull() & ~F.isnan(c), c.try_cast("int"))

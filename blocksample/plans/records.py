@@ -298,12 +298,6 @@ def blocks_needed_for_mean(spark, data_dir, k: int = 100, seed: int = SEED,
             .drop("_stop"))
 
 
-def records_in_blocks(spark, data_dir, k, seed, cols=None, keep_occ=False) -> DataFrame:
-    df = records(spark, data_dir)
-    if cols:
-        df = df.select(*cols)
-    return with_blocks(df, k, seed, keep_occ=keep_occ)
-
 
 
 # -- how well do blocks mirror the whole? -----------------------------------------

@@ -78,13 +78,3 @@ def build_ordered_text_blocks(spark: SparkSession, input_path: str, root: str,
                              order_cols=(BATCH_ID, "line_no"), with_occ=False)
     write_text_blocks(routed, root, {"k": k, "seed": seed, "key": LINE_KEY, "order": BATCH_ID})
     return blocked.select("src_file", "line_no", "value", BATCH_ID, BLOCK_ID)
-
-
-def text_lines_of_files(spark: SparkSession, input_path: str) -> DataFrame:
-    """Every line of the text files under ``input_path`` with its file
-    (relative path) and 1-based line number."""
-    return scan_text(spark, input_path, root=input_path)
-
-
-def lines_per_block(df: DataFrame) -> DataFrame:
-    return df.groupBy(BLOCK_ID).agg(F.count(F.lit(1)).alias("n_lines"))

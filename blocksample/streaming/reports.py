@@ -16,17 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.features import element
-from ..operators.itemsets import parse_baskets
+from ..operators.itemsets import set_support, transactions
 from ..plans.labelled import LABEL_FIRST_CSV, LABEL_LAST_LINES, parse_lines, truncated
 from ..plans.records import LATE_AFTER_HOURS
 from ..sources.text import number_split_lines, relative_to
 from .sinks import epoch_writer, per_trigger, read_epochs, read_latest_values, run_available
 
 
-# Largest number of distinct candidate sets tested inside each basket row.
-MAX_INLINE_SETS = 10_000
-
-
 def _text_stream(spark: SparkSession, landing: str, max_files: int) -> DataFrame:
     return (spark.readStream.option("lineSep", "\n").option("recursiveFileLookup", "true")
             .options(**per_trigger(max_files))
@@ -71,25 +67,19 @@ def stream_itemset_support(spark: SparkSession, landing: str, candidates: DataFr
                            checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Running support of every candidate over landed basket files.
 
-    The candidate sets are a small fixed table (size checked); each basket
-    tests them with built-in array functions and the matches are counted as
-    streaming state.
+    Every trigger counts its new baskets by the same containment join as the
+    batch job; supports add up over the triggers.
     """
-    distinct_sets = candidates.select(F.array_sort(F.array_distinct("items")).alias("set")).distinct()
-    if distinct_sets.count() > MAX_INLINE_SETS:
-        raise ValueError(f"more than {MAX_INLINE_SETS} candidate sets; count them with the batch job")
-    sets = distinct_sets.collect()
-    literal = F.array(*[F.array(*[F.lit(int(x)) for x in r["set"]]).cast("array<int>")
-                        for r in sets]) if sets else F.array().cast("array<array<int>>")
+    sets = candidates.select(F.array_sort(F.array_distinct("items")).alias("set")).distinct()
     lines = _text_stream(spark, landing, max_files_per_trigger).select(
-        F.lit("").alias("src_file"), F.lit(0).cast("long").alias("line_no"), "value")
-    tx = parse_baskets(lines).where("valid")
-    hits = tx.select(F.explode(F.filter(literal, lambda s: F.size(F.array_except(s, F.col("items"))) == 0))
-                     .alias("set"))
-    counts = hits.groupBy("set").agg(F.count(F.lit(1)).alias("support"))
-    run_available(counts.writeStream.outputMode("update")
-                  .foreachBatch(epoch_writer(out, lambda df, _: df)), checkpoint)
-    snap = read_latest_values(spark, out, ["set"])
+        F.col("_metadata.file_path").alias("src_file"), "value")
+
+    def count(batch: DataFrame, _epoch: int) -> DataFrame:
+        keyed = batch.withColumn("line_no", F.monotonically_increasing_id()).persist()
+        return set_support(transactions(keyed), sets)
+
+    run_available(lines.writeStream.foreachBatch(epoch_writer(out, count)), checkpoint)
+    snap = read_epochs(spark, out).groupBy("set").agg(F.sum("support").alias("support"))
     cands = candidates.select("cand_id", "items",
                               F.array_sort(F.array_distinct("items")).alias("set"))
     return (cands.join(snap, "set", "left")

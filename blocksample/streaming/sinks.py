@@ -45,12 +45,6 @@ def read_latest_values(spark: SparkSession, path: str, key_cols: Sequence[str])
     return latest.select(*key_cols, "_v.*")
 
 
-def read_latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    """Rows of the newest epoch of a snapshot table (complete-mode output)."""
-    rows = read_epochs(spark, path)
-    latest = rows.agg(F.max(EPOCH)).first()[0]
-    return rows.where(F.col(EPOCH) == latest).drop(EPOCH)
-
 
 def per_trigger(max_files: int | None) -> dict[str, str]:
     """Reader options limiting files per micro-batch (no limit when None)."""
