@@ -37,22 +37,22 @@ def features(text: str | None) -> np.ndarray:
                             np.log1p(len(words)) / 5, len(data) / n / 10]])
 
 
-@F.arrow_udf(T.ArrayType(T.DoubleType()))
+@F.arrow_udf(T.BinaryType())
 def text_features(texts: pa.Array) -> pa.Array:
-    return pa.array([features(t.as_py()) for t in texts], pa.list_(pa.float64()))
+    """Features packed as 32-bit floats."""
+    return pa.array([features(t.as_py()).astype(np.float32).tobytes() for t in texts], pa.binary())
 
 
 def fit_positive_unlabelled(positive: np.ndarray, unlabelled: np.ndarray, prior: float,
                             steps: int = 600, rate: float = 0.03, decay: float = 1e-4) -> np.ndarray:
     """Weights (bias last) that minimise the non-negative risk, by Adam."""
-    weights = np.zeros(positive.shape[1])
+    weights = np.zeros(positive.shape[1], positive.dtype)
     first, second = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, steps + 1):
         p, u = 1 / (1 + np.exp(-positive @ weights)), 1 / (1 + np.exp(-unlabelled @ weights))
-        as_negative = (positive * p[:, None]).mean(0)
-        negative = (unlabelled * u[:, None]).mean(0) - prior * as_negative
+        negative = u @ unlabelled / len(u) - prior * (p @ positive / len(p))
         risk = prior * np.log(np.maximum(1 - p, 1e-12)).mean() - np.log(np.maximum(1 - u, 1e-12)).mean()
-        slope = (prior * (positive * (p - 1)[:, None]).mean(0) + negative) if risk >= 0 else -negative
+        slope = (prior * ((p - 1) @ positive / len(p)) + negative) if risk >= 0 else -negative
         slope[:-1] += decay * weights[:-1]
         first, second = 0.9 * first + 0.1 * slope, 0.999 * second + 0.001 * slope ** 2
         weights -= rate * (first / (1 - 0.9 ** step)) / (np.sqrt(second / (1 - 0.999 ** step)) + 1e-8)
@@ -85,14 +85,14 @@ def quality_score(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
         pick(docs.where(~held_out(id_col)), False))
     rows = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
             .join(F.broadcast(sample), F.col("id") == F.col("picked"))
-            .select("good", text_features("text").alias("x")).toPandas())
-    good = rows["good"].to_numpy(bool)
+            .select("good", text_features("text").alias("x")).toArrow())
+    good = np.array(rows["good"].to_pylist(), bool)
     if not good.any() or good.all():
         constant = float(prior)
         return F.udf(lambda text: constant, "double")
-    x = np.stack(rows["x"].to_numpy())
-    mean, spread = x.mean(0), x.std(0) + 1e-3
-    x = np.column_stack([np.clip((x - mean) / spread, -8, 8), np.ones(len(x))])
+    x = np.frombuffer(b"".join(rows["x"].to_pylist()), np.float32).reshape(len(good), -1)
+    mean, spread = x.mean(0), x.std(0) + np.float32(1e-3)
+    x = np.column_stack([np.clip((x - mean) / spread, -8, 8), np.ones(len(x), np.float32)])
     weights = fit_positive_unlabelled(x[good], x[~good], prior)
 
     @F.arrow_udf("double")
