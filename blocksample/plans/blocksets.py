@@ -21,8 +21,8 @@ from ..operators.blocks import (BLOCK_ID, block_expr, block_summary, files_per_b
 from ..operators.identity import OCC, with_occurrence
 from ..operators.joins import join_small
 from ..session import new_work_path
-from ..sources.blockstore import (BATCHES_DIR, read_batches, read_block_set, read_blocks,
-                                  read_meta, write_block_set, write_meta)
+from ..sources.blockstore import (add_write, read_batches, read_block_set, read_blocks, read_meta,
+                                  write_block_set, write_meta)
 from .records import KEY, RECORD_COLUMNS, SEED, records
 
 BLOCK_SET_COLUMNS = RECORD_COLUMNS + [BATCH_ID, BLOCK_ID]
@@ -37,7 +37,7 @@ def _write_blocks(df: DataFrame, root: str, k: int, seed: int, files_per_block:
     blocked = numbered.withColumn(BLOCK_ID, block_expr(k, seed, KEY))
     routed = route_to_blocks(blocked, k, seed, KEY, files_per_block=files_per_block).drop(OCC)
     meta = {"k": k, "seed": seed, "key": KEY, "order": BATCH_ID, **(extra_meta or {})}
-    write_block_set(routed, root, meta, batches=ranks)
+    write_block_set(routed, root, meta, ranks)
 
 
 def build_ordered_blocks(spark: SparkSession, data_dir: str, root: str, k: int | None = None,
@@ -111,47 +111,81 @@ def reblock_with_new_k(spark, data_dir, k2: int = 7, seed2: int = 7, seed: int =
     return reblock(stored, k2, seed2).select("rec_id", "batch_file", "label", "features", BLOCK_ID)
 
 
-def append_batches(spark: SparkSession, root: str, new_rows: DataFrame) -> None:
-    """Append newly landed batches to an existing block set.
+def _rank_new_batches(files: DataFrame, known: DataFrame) -> DataFrame:
+    """Ids of batches not known yet, after the known ones, in arrival order.
+
+    ``files`` has ``batch_file`` and ``_arrived``.
+    """
+    last = known.agg(F.max(BATCH_ID)).first()[0]
+    start = 0 if last is None else int(last) + 1
+    order = (files.join(known, "batch_file", "left_anti")
+             .select("batch_file", F.struct("_arrived", "batch_file").alias("_order")))
+    return (order.join(dense_ranks(order, "_order", "_rank"), "_order")
+            .select("batch_file", (F.lit(start) + F.col("_rank")).cast("int").alias(BATCH_ID)))
+
 
-    Uses the stored K and seed.  A batch already in the set is refused.
-    New batches get ids after the existing ones in arrival order.  A copy
-    of a record already stored continues that record's occurrence count,
-    so every row gets the block the whole table would give it.
+def _count_on(numbered: DataFrame, stored: DataFrame, key: list[str]) -> DataFrame:
+    """Let copies of rows already stored continue the stored copies' numbers.
+
+    Only the stored key columns are read, filtered by the new keys (broadcast
+    when their count allows).  Keys are compared as structs, so null parts match.
+    """
+    new = numbered.withColumn("_key", F.struct(*key))
+    before = (join_small(stored.select(F.struct(*key).alias("_key")), new.select("_key").distinct(),
+                         "_key", "left_semi")
+              .groupBy("_key").agg(F.count(F.lit(1)).alias("_before")))
+    return (new.join(before, "_key", "left")
+            .withColumn(OCC, F.col(OCC) + F.coalesce("_before", F.lit(0))).drop("_key", "_before"))
+
+
+def add_batches(rows: DataFrame, root: str, batch_col: str, arrived_col: str, *,
+                origin: str | None = None, copies_share_key: bool = True,
+                files_per_block: int = 1, drop: tuple[str, ...] = ()) -> None:
+    """Add landed rows to an existing block set under its stored K and seed.
+
+    New batches get ids after the existing ones in arrival order.  A copy of
+    a row already stored continues that row's count, so every row gets the
+    block the whole table would give it.  Without ``origin`` a batch that the
+    set holds is refused.  With it, the rows are one step of a stream: a step
+    that is listed is skipped, and a batch may go on over several steps.
+    ``drop`` names helper columns that are not stored.
     """
+    spark = rows.sparkSession
     meta = read_meta(spark, root)
-    k, seed = int(meta["k"]), int(meta["seed"])
-    known = read_batches(spark, root)
-    files = (new_rows.groupBy("batch_file").agg(F.min("arrived_at").alias("_arrived"))
+    k, seed, key = int(meta["k"]), int(meta["seed"]), list(meta["key"])
+    listed = read_batches(spark, root)
+    if origin is not None and listed.where(F.col("origin") == origin).limit(1).count():
+        return
+    known = listed.select("batch_file", BATCH_ID).distinct()
+    files = (rows.groupBy(F.col(batch_col).alias("batch_file")).agg(F.min(arrived_col).alias("_arrived"))
+             .persist(StorageLevel.MEMORY_AND_DISK))
+    again = known.join(files, "batch_file", "left_semi")
+    if origin is None:
+        clash = again.limit(1).collect()
+        if clash:
+            raise ValueError(f"batch already in the block set: {clash[0]['batch_file']}")
+    ranks = (_rank_new_batches(files, known).unionByName(again)
              .persist(StorageLevel.MEMORY_AND_DISK))
-    # Rows are written before the batch list, so both are asked: an append that
-    # broke off in between is refused when it is tried again, not repeated.
-    stored = known.select("batch_file").unionByName(read_block_set(spark, root).select("batch_file"))
-    clash = files.join(stored, "batch_file", "left_semi").limit(1).collect()
-    if clash:
-        raise ValueError(f"batch already in the block set: {clash[0]['batch_file']}")
-    start = known.agg(F.max(BATCH_ID)).first()[0]
-    start = -1 if start is None else int(start)
-    order = files.select("batch_file", F.struct("_arrived", "batch_file").alias("_order"))
-    ranked = dense_ranks(order, "_order", "_rank")
-    new_ranks = (order.join(ranked, "_order")
-                 .select("batch_file", (F.lit(start + 1) + F.col("_rank")).cast("int").alias(BATCH_ID)))
-    tagged = join_small(new_rows, new_ranks, "batch_file")
-    numbered = with_occurrence(tagged, KEY, copies_share_key=True)
-    # Copies already stored: the stored rec_id column is filtered by the new
-    # ids (broadcast when their count allows), so only one column is read.
-    stored_counts = (join_small(read_block_set(spark, root).select("rec_id"),
-                                numbered.select("rec_id").distinct(), "rec_id", "left_semi")
-                     .groupBy("rec_id").agg(F.count(F.lit(1)).alias("_before")))
-    shifted = (numbered.join(stored_counts, "rec_id", "left")
-               .withColumn(OCC, F.col(OCC) + F.coalesce("_before", F.lit(0)))
-               .drop("_before"))
-    blocked = shifted.withColumn(BLOCK_ID, block_expr(k, seed, KEY))
-    routed = route_to_blocks(blocked, k, seed, KEY,
-                             files_per_block=files_per_block_for(new_rows, k)).drop(OCC)
-    routed.select(*[c for c in BLOCK_SET_COLUMNS]).write.mode("append") \
-        .partitionBy(BLOCK_ID).parquet(root)
-    new_ranks.coalesce(1).write.mode("append").parquet(f"{root}/{BATCHES_DIR}")
+    tagged = join_small(rows, ranks.withColumnRenamed("batch_file", batch_col), batch_col).drop(*drop)
+    numbered = with_occurrence(tagged, key, copies_share_key=copies_share_key)
+    if known.limit(1).count():
+        numbered = _count_on(numbered, read_block_set(spark, root), key)
+    blocked = numbered.withColumn(BLOCK_ID, block_expr(k, seed, key))
+    routed = route_to_blocks(blocked, k, seed, key, files_per_block=files_per_block).drop(OCC)
+    add_write(routed, root, ranks, origin)
+    files.unpersist()
+    ranks.unpersist()
+
+
+def append_batches(spark: SparkSession, root: str, new_rows: DataFrame) -> None:
+    """Append newly landed record batches to an existing block set.
+
+    A batch already in the set is refused.  An append that broke off leaves
+    nothing that is read, so it can be tried again.
+    """
+    k = int(read_meta(spark, root)["k"])
+    add_batches(new_rows.select(*RECORD_COLUMNS), root, "batch_file", "arrived_at",
+                files_per_block=files_per_block_for(new_rows, k))
 
 
 def append_batches_to_blocks(spark, data_dir, cut: str = "2026-01-20 00:00:00",
@@ -174,25 +208,18 @@ def append_batches_to_blocks(spark, data_dir, cut: str = "2026-01-20 00:00:00",
 
 
 def compact(spark: SparkSession, source: str, target: str, files_per_block: int = 1) -> DataFrame:
-    """Rewrite a block set as batch-ordered files, one per non-empty block
-    by default, at a new location; the source is left untouched."""
+    """Rewrite a built, appended or streamed block set as batch-ordered files,
+    one per non-empty block by default, at a new location; the source is left
+    untouched."""
     meta = read_meta(spark, source)
     k, seed = int(meta["k"]), int(meta["seed"])
-    rows = read_block_set(spark, source)
-    routed = route_to_blocks(rows, k, seed, KEY, files_per_block=files_per_block, with_occ=False)
-    batches = read_batches(spark, source) if _has_batches(spark, source) else None
-    write_block_set(routed, target, {**meta, "compacted_from": source}, batches=batches)
+    routed = route_to_blocks(read_block_set(spark, source), k, seed, meta["key"],
+                             files_per_block=files_per_block, with_occ=False)
+    batches = read_batches(spark, source).select("batch_file", BATCH_ID).distinct()
+    write_block_set(routed, target, {**meta, "compacted_from": source}, batches)
     return read_block_set(spark, target)
 
 
-def _has_batches(spark, root) -> bool:
-    try:
-        read_batches(spark, root).schema
-        return True
-    except Exception:
-        return False
-
-
 def compact_blocks(spark, data_dir, seed: int = SEED) -> DataFrame:
     """Compact a block set built by appending batches into one file per block."""
     source = new_work_path(spark, "appended-blocks")

@@ -36,7 +36,7 @@ def test_every_row_once_with_stored_settings(spark, small, built):
 
 
 def test_batch_order_never_decreases_inside_files(built):
-    files = glob.glob(os.path.join(_local(built), "block_id=*", "*.parquet"))
+    files = glob.glob(os.path.join(_local(built), "write=*", "block_id=*", "*.parquet"))
     assert files
     for f in files:
         ids = pq.read_table(f, columns=["batch_id"]).column(0).to_pylist()
@@ -48,10 +48,10 @@ def test_order_holds_for_shuffled_input(spark, small):
     df = records(spark, small).repartition(5).sortWithinPartitions(F.rand(11))
     ranks = blocksets.batch_ranks(df)
     blocksets._write_blocks(blocksets.join_small(df, ranks, "batch_file"), root, 4, 1, 2, ranks)
-    for f in glob.glob(os.path.join(_local(root), "block_id=*", "*.parquet")):
+    for f in glob.glob(os.path.join(_local(root), "write=*", "block_id=*", "*.parquet")):
         ids = pq.read_table(f, columns=["batch_id"]).column(0).to_pylist()
         assert ids == sorted(ids)
-    assert len(glob.glob(os.path.join(_local(root), "block_id=0", "*.parquet"))) <= 2
+    assert len(glob.glob(os.path.join(_local(root), "write=*", "block_id=0", "*.parquet"))) <= 2
 
 
 def test_existing_target_is_refused(spark, small, built):
@@ -95,7 +95,7 @@ def test_append_equals_building_at_once_and_refuses_repeats(spark, small):
         blocksets.append_batches(spark, root, late)
     compacted = blocksets.compact(spark, root, root + "-compact")
     assert sorted(compacted.select("rec_id", "block_id").collect()) == sorted(want.collect())
-    for d in glob.glob(os.path.join(_local(root + "-compact"), "block_id=*")):
+    for d in glob.glob(os.path.join(_local(root + "-compact"), "write=*", "block_id=*")):
         assert len(glob.glob(os.path.join(d, "*.parquet"))) == 1
 
 
@@ -109,7 +109,7 @@ def test_record_with_a_third_of_rows_as_copies_is_spread(spark, small):
     root = f"{work}/blocks"
     blocksets.build_ordered_blocks(spark, work, root, k=4, seed=42, files_per_block=2)
     sizes = [pq.ParquetFile(f).metadata.num_rows
-             for f in glob.glob(os.path.join(root, "block_id=*", "*.parquet"))]
+             for f in glob.glob(os.path.join(root, "write=*", "block_id=*", "*.parquet"))]
     assert len(sizes) == 8 and sum(sizes) == n + n // 2
     assert max(sizes) < 1.5 * min(sizes)
     hot = one.first()["rec_id"]
