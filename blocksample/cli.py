@@ -2,6 +2,7 @@
 
     python -m blocksample.cli ingest INPUT OUTPUT [--mode strict] [--layout label-last]
     python -m blocksample.cli build-blocks DATA_DIR ROOT [--k 100] [--seed 7]
+    python -m blocksample.cli build-table-blocks INPUT ROOT --key event_id [--k 100]
     python -m blocksample.cli read-blocks ROOT OUTPUT --ids 0,3
     python -m blocksample.cli append-batches ROOT NEW_RECORDS
     python -m blocksample.cli compact ROOT TARGET
@@ -43,6 +44,13 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--seed", type=int, default=42)
     p.add_argument("--files-per-block", type=int, default=None)
 
+    p = sub.add_parser("build-table-blocks", help="any folder of Parquet files to an ordered block set")
+    p.add_argument("input")
+    p.add_argument("root")
+    p.add_argument("--key", type=lambda text: text.split(","), required=True)
+    p.add_argument("--k", type=int, default=None)
+    p.add_argument("--seed", type=int, default=42)
+
     p = sub.add_parser("read-blocks", help="copy chosen blocks of a block set")
     p.add_argument("root")
     p.add_argument("output")
@@ -71,6 +79,8 @@ def main(argv: list[str] | None = None) -> None:
         blocksets.build_ordered_blocks(spark, args.data_dir, args.root, args.k, args.seed,
                                        args.files_per_block)
         blocksets.block_set_report(spark, args.root).orderBy("block_id").show(1000)
+    elif args.command == "build-table-blocks":
+        blocksets.build_table_blocks(spark, args.input, args.root, args.key, args.k, args.seed)
     elif args.command == "read-blocks":
         read_blocks(spark, args.root, args.ids).write.mode("errorifexists").parquet(args.output)
     elif args.command == "append-batches":

@@ -1,13 +1,16 @@
 """Feature-vector handling: element access, validity and per-feature stats.
 
 Feature vectors are ``ARRAY<DOUBLE>``; conversion to MLlib vectors happens
-only at the model boundary.
+only at the model boundary.  Stored sets may hold MLlib vectors, which
+:func:`as_arrays` turns into arrays when they are read.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +18,13 @@ FEATURES = "features"
 WIDTH = 28
 
 
+def as_arrays(df: DataFrame, features: str = FEATURES) -> DataFrame:
+    """Rows with their features as arrays, whether stored so or as vectors."""
+    if isinstance(df.schema[features].dataType, VectorUDT):
+        return df.withColumn(features, vector_to_array(features))
+    return df
+
+
 def element(i: int, features: str = FEATURES) -> Column:
     """Element ``i`` (0-based); null when the vector is null or too short."""
     return F.get(F.col(features), i)

@@ -16,13 +16,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.batches import BATCH_ID, batch_ranks, dense_ranks
-from ..operators.blocks import (BLOCK_ID, block_expr, block_summary, files_per_block_for,
-                                route_to_blocks)
+from ..operators.blocks import (BLOCK_ID, assign_blocks, block_expr, block_summary,
+                                files_per_block_for, route_to_blocks)
 from ..operators.identity import OCC, with_occurrence
 from ..operators.joins import join_small
 from ..session import new_work_path
 from ..sources.blockstore import (add_write, read_batches, read_block_set, read_blocks, read_meta,
                                   write_block_set, write_meta)
+from ..sources.text import decoded_path
 from .records import KEY, RECORD_COLUMNS, SEED, records
 
 BLOCK_SET_COLUMNS = RECORD_COLUMNS + [BATCH_ID, BLOCK_ID]
@@ -60,6 +61,36 @@ def build_ordered_blocks(spark: SparkSession, data_dir: str, root: str, k: int |
     return read_block_set(spark, root).select(*BLOCK_SET_COLUMNS)
 
 
+def build_table_blocks(spark: SparkSession, input_path: str, root: str, key_cols: list[str],
+                       k: int | None = None, seed: int = SEED, files_per_block: int | None = None,
+                       copies_share_key: bool = False) -> DataFrame:
+    """Write any folder of Parquet files as K ordered random-sample blocks.
+
+    Each file is one batch, ranked by its path; K defaults to the number of
+    files.  Rows are kept as they are, repeated ones too, and rows that share
+    a key are placed independently.  ``copies_share_key`` states that they
+    are exact copies, which saves comparing whole rows.  Refuses an existing
+    ``root``.  Returns the stored rows with ``batch_id`` and ``block_id``.
+    """
+    rows = spark.read.option("recursiveFileLookup", "true").parquet(input_path)
+    taken = {BATCH_ID, BLOCK_ID} & set(rows.columns)
+    if taken:
+        raise ValueError(f"input has columns named {sorted(taken)}")
+    landed = rows.withColumn("_file", decoded_path(F.col("_metadata.file_path")))
+    ranks = dense_ranks(landed, "_file", BATCH_ID).persist(StorageLevel.MEMORY_AND_DISK)
+    k = k or ranks.count()
+    # Null keys are placed like a key of their own.
+    filled = {f"_key_{i}": F.coalesce(F.col(c).cast("string"), F.lit("null")) for i, c in enumerate(key_cols)}
+    tagged = join_small(landed, ranks, "_file").drop("_file").withColumns(filled)
+    blocked = assign_blocks(tagged, k, seed, list(filled), copies_share_key=copies_share_key, keep_occ=True)
+    routed = route_to_blocks(blocked, k, seed, list(filled),
+                             files_per_block=files_per_block or files_per_block_for(rows, k))
+    routed = routed.drop(OCC, *filled)
+    write_block_set(routed, root, {"k": k, "seed": seed, "key": key_cols, "order": BATCH_ID},
+                    ranks.withColumnRenamed("_file", "batch_file"))
+    return read_block_set(spark, root).select(*rows.columns, BATCH_ID, BLOCK_ID)
+
+
 def block_set_report(spark: SparkSession, root: str) -> DataFrame:
     """Rows and batches per block of a written set, empty blocks included."""
     k = int(read_meta(spark, root)["k"])

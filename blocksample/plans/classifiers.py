@@ -19,6 +19,7 @@ from ..operators import features as feat
 from ..operators import models as M
 from ..operators.blocks import BLOCK_ID, assign_blocks
 from ..operators.sampling import is_test
+from ..sources.blockstore import read_blocks, read_meta
 from ..sources.tables import read_table
 from .labelled import cover_rows
 from .records import KEY, SEED, records
@@ -78,6 +79,28 @@ def predict_with_block_model(spark, data_dir, k: int = K_RECORDS, seed: int = SE
         "rec_id", "label", F.col("prediction").cast("double").alias("prediction"))
 
 
+def train_on_stored_block(spark: SparkSession, table: DataFrame, root: str, seed: int = SEED,
+                          pick_seed: int = SEED) -> DataFrame:
+    """The three classifiers, trained on one random block of an existing
+    block set and scored on the held-out records of the whole ``table``.
+
+    Only the picked block of the set is read.  A record's key decides its
+    side, so the block's held-out records take no part in training.
+    """
+    k = int(read_meta(spark, root)["k"])
+    block_id = pick_ids(k, 1, pick_seed)[0]
+    block = feat.as_arrays(read_blocks(spark, root, [block_id]))
+    train, n_train = M.materialise(M.to_ml(block.where(feat.usable() & ~is_test(KEY, seed))))
+    test, n_test = M.materialise(M.to_ml(feat.as_arrays(table).where(feat.usable() & is_test(KEY, seed))))
+    try:
+        scores = [M.fit_and_score(a, "block", train, n_train, test, n_test, seed) for a in M.ALGORITHMS]
+    finally:
+        train.unpersist()
+        test.unpersist()
+    return M.scores_frame(spark, scores).select(
+        "algorithm", F.lit(block_id).alias(BLOCK_ID), "n_train", "n_test", "fit_seconds", "accuracy")
+
+
 def block_model_accuracy_spread(spark, data_dir, k: int = K_RECORDS, m: int = 10,
                                 seed: int = SEED, pick_seed: int = SEED) -> DataFrame:
     """Test accuracy of trees trained on each of m random blocks, and on the

@@ -10,14 +10,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.blocks import BLOCK_ID, assign_blocks, files_per_block_for, route_to_blocks
-from ..operators.features import element
+from ..operators.features import as_arrays, element
 from ..operators.sampling import pick_ids
 from ..session import new_work_path
-from ..sources.blockstore import read_blocks, write_meta
+from ..sources.blockstore import read_blocks, read_meta, write_meta
 from .labelled import cover_rows, truncated
 
 LINE_KEY = ["src_file", "line_no"]
@@ -58,9 +59,12 @@ def whole_feature_histogram(spark: SparkSession, data_dir: str, i: int = 0,
 
 
 def write_cover_blocks(spark: SparkSession, data_dir: str, root: str, k: int = K,
-                       seed: int = SEED) -> None:
-    """Valid terrain lines written as a block set (one directory per block)."""
+                       seed: int = SEED, as_vectors: bool = False) -> None:
+    """Valid terrain lines written as a block set (one directory per block),
+    features as arrays or as dense vectors."""
     lines = cover_rows(spark, data_dir)
+    if as_vectors:
+        lines = lines.withColumn("features", array_to_vector("features"))
     rows = assign_blocks(lines, k, seed, LINE_KEY, unique_key=True)
     routed = route_to_blocks(rows, k, seed, LINE_KEY, files_per_block=files_per_block_for(lines, k),
                              order_cols=(), with_occ=False)
@@ -68,19 +72,31 @@ def write_cover_blocks(spark: SparkSession, data_dir: str, root: str, k: int = K
     write_meta(spark, root, {"k": k, "seed": seed, "key": LINE_KEY})
 
 
+def stored_block_histograms(spark: SparkSession, root: str, n: int = 4, pick_seed: int = SEED,
+                            i: int = 0, report_path: str | None = None) -> DataFrame:
+    """Histograms of feature i in n random blocks of an existing block set.
+
+    Only the picked blocks are read.  Features may be stored as arrays or as
+    vectors.  Writes one headerless CSV report per picked block.
+    """
+    k = int(read_meta(spark, root)["k"])
+    if n > k:
+        raise ValueError(f"cannot pick {n} of {k} blocks")
+    chosen = as_arrays(read_blocks(spark, root, pick_ids(k, n, pick_seed)))
+    path = report_path or new_work_path(spark, "block-histograms")
+    write_histogram_csv(feature_histogram(chosen, i, by=[BLOCK_ID]), path, by=[BLOCK_ID])
+    return (spark.read.schema("data int, count bigint, block_id int").csv(path)
+            .select(BLOCK_ID, "data", "count"))
+
+
 def block_feature_histograms(spark: SparkSession, data_dir: str, k: int = K, n: int = 4,
                              seed: int = SEED, pick_seed: int = SEED, i: int = 0,
                              report_path: str | None = None) -> DataFrame:
-    """Histograms of feature i in n random blocks, read from a written block
-    set without touching the other blocks, one CSV report per block."""
+    """Write the terrain lines as a block set, then take histograms of
+    feature i in n random blocks of it."""
     root = new_work_path(spark, "cover-blocks")
     write_cover_blocks(spark, data_dir, root, k, seed)
-    chosen = read_blocks(spark, root, pick_ids(k, n, pick_seed))
-    hist = feature_histogram(chosen, i, by=[BLOCK_ID])
-    path = report_path or new_work_path(spark, "block-histograms")
-    write_histogram_csv(hist, path, by=[BLOCK_ID])
-    return (spark.read.schema("data int, count bigint, block_id int").csv(path)
-            .select(BLOCK_ID, "data", "count"))
+    return stored_block_histograms(spark, root, n, pick_seed, i, report_path)
 
 
 def estimate_histogram_from_blocks(spark: SparkSession, data_dir: str, k: int = K, n: int = 4,
