@@ -21,7 +21,7 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    # Keyed streaming state (copy counters per record) lives in RocksDB, so
+    # Keyed streaming state (running counts) lives in RocksDB, so
     # it can grow beyond executor memory.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
