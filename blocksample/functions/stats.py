@@ -83,3 +83,8 @@ def dkw_bound(n: Column | str) -> Column:
 
 def dkw_bound_value(n: float) -> float:
     return math.sqrt(math.log(2.0 / DKW_ALPHA) / (2.0 * n))
+
+
+def two_sample_bound(n: str, m: str) -> Column:
+    """The gap that two samples of one distribution, n and m large, rarely exceed."""
+    return F.sqrt(F.lit(math.log(2.0 / DKW_ALPHA) / 2.0) * (1 / F.col(n) + 1 / F.col(m)))

@@ -38,7 +38,8 @@ def cumulative_counts(counts: DataFrame, value_col: str, count_col: str,
     ``within`` columns separate independent populations (such as features);
     running counts restart for each.  Adds ``cum_group`` (count of the group
     at values <= value), ``cum_all`` (count of all groups at values <=
-    value) and ``at_all`` (count of all groups at exactly this value).
+    value), ``at_all`` (count of all groups at exactly this value), and the
+    totals ``n_group`` and ``n_all``.
     """
     groups, within = list(groups), list(within)
     parted = range_partitioned(counts, *within, value_col)
@@ -54,12 +55,15 @@ def cumulative_counts(counts: DataFrame, value_col: str, count_col: str,
     totals = parted.groupBy(PART, *within, *groups).agg(F.sum(count_col).alias("_t"))
     before = Window.unboundedPreceding
     off_grp = totals.withColumn("_og", F.coalesce(F.sum("_t").over(
-        Window.partitionBy(*within, *groups).orderBy(PART).rowsBetween(before, -1)), F.lit(0)))
+        Window.partitionBy(*within, *groups).orderBy(PART).rowsBetween(before, -1)), F.lit(0))) \
+        .withColumn("n_group", F.sum("_t").over(Window.partitionBy(*within, *groups)))
     part_totals = totals.groupBy(PART, *within).agg(F.sum("_t").alias("_pt"))
     off_all = part_totals.withColumn("_oa", F.coalesce(F.sum("_pt").over(
-        Window.partitionBy(*within).orderBy(PART).rowsBetween(before, -1)), F.lit(0)))
-    offsets = off_grp.join(off_all, [PART, *within]).select(PART, *within, *groups, "_og", "_oa")
-    return (local.join(F.broadcast(offsets), [PART, *within, *groups])
+        Window.partitionBy(*within).orderBy(PART).rowsBetween(before, -1)), F.lit(0))) \
+        .withColumn("n_all", F.sum("_pt").over(Window.partitionBy(*within)))
+    offsets = off_grp.join(off_all, [PART, *within]).select(
+        PART, *within, *groups, "_og", "_oa", "n_group", "n_all")
+    return (local.join(offsets, [PART, *within, *groups])
             .withColumn("cum_group", F.col("_og") + F.col("_lg"))
             .withColumn("cum_all", F.col("_oa") + F.col("_la"))
             .drop("_og", "_oa", "_lg", "_la", PART))
@@ -78,26 +82,52 @@ def cdf_gaps(values: DataFrame, value_col: str, group_col: str,
     within = list(within)
     counts = values.groupBy(*within, value_col, group_col).agg(F.count(F.lit(1)).alias("_c"))
     cum = cumulative_counts(counts, value_col, "_c", [group_col], within)
-    sizes = (counts.groupBy(*within, group_col).agg(F.sum("_c").alias("n"))
-             .withColumn("_N", F.sum("n").over(Window.partitionBy(*within))))
-    both = cum.join(F.broadcast(sizes), [*within, group_col])
-    at = F.abs(F.col("cum_group") / F.col("n") - F.col("cum_all") / F.col("_N"))
-    left = F.abs((F.col("cum_group") - F.col("_c")) / F.col("n")
-                 - (F.col("cum_all") - F.col("at_all")) / F.col("_N"))
-    return (both.groupBy(*within, group_col, "n")
+    at = F.abs(F.col("cum_group") / F.col("n_group") - F.col("cum_all") / F.col("n_all"))
+    left = F.abs((F.col("cum_group") - F.col("_c")) / F.col("n_group")
+                 - (F.col("cum_all") - F.col("at_all")) / F.col("n_all"))
+    return (cum.groupBy(*within, group_col, F.col("n_group").alias("n"))
             .agg(F.max(F.greatest(at, left)).alias("gap")))
 
 
+def successive_gaps(values: DataFrame, value_col: str, group_col: str,
+                    within: Sequence[str] = ()) -> DataFrame:
+    """Largest gap between the empirical CDFs of each group and the one before
+    it in the order of ``group_col``.
+
+    Returns one row per (*within, group) but the first: ``n``, ``n_before``
+    and ``gap``.  A value counts on two sides: for its own group, and as the
+    predecessor of the next.
+    """
+    within = list(within)
+    in_order = Window.partitionBy(*within).orderBy(group_col)
+    neighbours = (values.select(*within, group_col).distinct()
+                  .withColumn("_own", F.when(F.lag(group_col).over(in_order).isNotNull(), F.col(group_col)))
+                  .withColumn("_next", F.lead(group_col).over(in_order)))
+    counts = values.groupBy(*within, value_col, group_col).agg(F.count(F.lit(1)).alias("_c"))
+    sides = (counts.join(neighbours, [*within, group_col])
+             .select(*within, value_col, "_c", F.explode(F.array(
+                 F.struct(F.col("_own").alias("to"), F.lit(True).alias("own")),
+                 F.struct(F.col("_next").alias("to"), F.lit(False).alias("own")))).alias("_side"))
+             .select(*within, value_col, "_c", F.col("_side.to").alias(group_col), F.col("_side.own").alias("_own"))
+             .where(F.col(group_col).isNotNull()))
+    cum = cumulative_counts(sides, value_col, "_c", ["_own"], [*within, group_col])
+    gap = F.abs(F.col("cum_group") / F.col("n_group")
+                - (F.col("cum_all") - F.col("cum_group")) / (F.col("n_all") - F.col("n_group")))
+    return cum.groupBy(*within, group_col).agg(
+        F.max(F.when(F.col("_own"), F.col("n_group"))).alias("n"),
+        F.max(F.when(~F.col("_own"), F.col("n_group"))).alias("n_before"), F.max(gap).alias("gap"))
+
+
 def quantiles_by_group(values: DataFrame, value_col: str, group_col: str,
                        probs: Sequence[float]) -> DataFrame:
     """Exact order statistics: for each group and q, the value whose rank is
     ``max(1, ceil(q * n))`` in that group's sorted values."""
     counts = values.groupBy(value_col, group_col).agg(F.count(F.lit(1)).alias("_c"))
     cum = cumulative_counts(counts, value_col, "_c", [group_col])
-    sizes = counts.groupBy(group_col).agg(F.sum("_c").alias("_n"))
-    targets = (sizes.select("*", F.explode(F.array(*[F.lit(float(q)) for q in probs])).alias("q"))
-               .withColumn("_r", F.greatest(F.lit(1), F.ceil(F.col("q") * F.col("_n")))))
-    hit = (cum.join(F.broadcast(targets), group_col)
-           .where((F.col("cum_group") >= F.col("_r"))
-                  & (F.col("cum_group") - F.col("_c") < F.col("_r"))))
-    return hit.select(group_col, "q", F.col(value_col).alias("value"))
+
+    def reached(q):
+        rank = F.greatest(F.lit(1), F.ceil(q * F.col("n_group")))
+        return (F.col("cum_group") >= rank) & (F.col("cum_group") - F.col("_c") < rank)
+
+    levels = F.array(*[F.lit(float(q)) for q in probs])
+    return cum.select(group_col, F.explode(F.filter(levels, reached)).alias("q"), F.col(value_col).alias("value"))

@@ -8,9 +8,9 @@ copies would land in the same block.  The occurrence number ``_occ`` runs
 The numbering never sends a key's rows through one task: identical rows are
 first collapsed by an aggregate with map-side combining, so a group of
 copies holding a third of the table arrives as one row with a count.  When
-equal keys are promised to be exact copies the aggregate groups by the key
-alone and carries the other columns along unchanged.  The
-count is then expanded again.  Small counts are exploded in place; counts
+equal keys are promised to be exact copies, keys are counted on their own
+first: rows of a key that occurs once stay where they are, and only rows of
+repeated keys are collapsed.  The count is then expanded again.  Small counts are exploded in place; counts
 above ``chunk`` are first cut into chunks that are spread over the cluster
 before each chunk is exploded, so a hot group is written by many tasks.
 """
@@ -18,13 +18,15 @@ before each chunk is exploded, so a hot group is written by many tasks.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .distribution import cumulative_counts
-from .joins import join_small
+from .joins import MAX_BROADCAST_ROWS, join_small
 
 OCC = "_occ"
 _COPIES = "_copies"
@@ -60,33 +62,53 @@ def with_occurrence(df: DataFrame, key_cols: Sequence[str], *,
                     copies_share_key: bool = True,
                     chunk: int = DEFAULT_CHUNK,
                     hot_contents: int = DEFAULT_HOT_CONTENTS,
-                    hot_sample_fraction: float = HOT_SAMPLE_FRACTION) -> DataFrame:
+                    hot_sample_fraction: float = HOT_SAMPLE_FRACTION,
+                    max_repeated: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Add ``_occ``: the 1-based occurrence of each row among rows of its key.
 
     ``copies_share_key`` states that rows with equal keys are exact copies
-    (a promise of landed re-deliveries).  Then the numbering is one
-    aggregate.  Otherwise distinct contents of one key are numbered in
+    (a promise of landed re-deliveries).  Then only the keys are shuffled,
+    and the rows of repeated ones; beyond ``max_repeated`` repeated keys all
+    rows are collapsed by key, with the same result.  Otherwise distinct contents of one key are numbered in
     content order over the collapsed rows (see :func:`_number_contents`), so
     the numbering is still a function of the data alone.
     """
     cols = df.columns
     if copies_share_key:
-        # One row per key with its copy count; the other columns are taken
-        # from the key's first row (all copies are equal), so no value is
-        # normalised by being a grouping key.
-        others = [c for c in cols if c not in key_cols]
-        counted = (df.groupBy(*key_cols)
-                   .agg(F.count(F.lit(1)).alias(_COPIES), *[F.first(c).alias(c) for c in others])
-                   .select(*cols, _COPIES)
-                   .withColumn(_FIRST, F.lit(1).cast("long")))
-    else:
-        counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias(_COPIES))
-        sample = df.select(*key_cols).sample(fraction=hot_sample_fraction, seed=17)
-        counted = _number_contents(counted, key_cols, [c for c in cols if c not in key_cols],
-                                   hot_contents, sample, hot_sample_fraction)
+        return _number_copies(df, key_cols, chunk, max_repeated)
+    counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias(_COPIES))
+    sample = df.select(*key_cols).sample(fraction=hot_sample_fraction, seed=17)
+    counted = _number_contents(counted, key_cols, [c for c in cols if c not in key_cols],
+                               hot_contents, sample, hot_sample_fraction)
     return _expand(counted, chunk)
 
 
+def _number_copies(df: DataFrame, key_cols: Sequence[str], chunk: int, max_repeated: int) -> DataFrame:
+    """Number rows whose equal keys mean equal rows."""
+    names = {c: f"_repeated_{i}" for i, c in enumerate(key_cols)}
+    repeated = (df.groupBy(*key_cols).agg(F.count(F.lit(1)).alias(_COPIES)).where(F.col(_COPIES) > 1)
+                .select(*[F.col(c).alias(name) for c, name in names.items()])
+                .persist(StorageLevel.MEMORY_AND_DISK))
+    n_repeated = repeated.count()
+    once = df.withColumn(OCC, F.lit(1).cast("long"))
+    if not n_repeated:
+        return once
+    copies = df
+    if n_repeated <= max_repeated:
+        same = reduce(and_, [F.col(c).eqNullSafe(F.col(name)) for c, name in names.items()])
+        once = once.join(F.broadcast(repeated), same, "left_anti")
+        copies = df.join(F.broadcast(repeated), same, "left_semi")
+    # One row per key with its copy count; the other columns are taken from
+    # the key's first row, so no value is normalised by being a grouping key.
+    others = [c for c in df.columns if c not in key_cols]
+    counted = (copies.groupBy(*key_cols)
+               .agg(F.count(F.lit(1)).alias(_COPIES), *[F.first(c).alias(c) for c in others])
+               .select(*df.columns, _COPIES)
+               .withColumn(_FIRST, F.lit(1).cast("long")))
+    numbered = _expand(counted, chunk)
+    return once.unionByName(numbered) if n_repeated <= max_repeated else numbered
+
+
 def _number_contents(counted: DataFrame, key_cols: Sequence[str], others: Sequence[str],
                      hot_contents: int, sample: DataFrame, fraction: float) -> DataFrame:
     """Add ``_first``, the first occurrence number of each distinct content

@@ -1,14 +1,12 @@
 """Itemset containment and support counting.
 
 A candidate is contained in a basket when every item of the candidate is in
-the basket.  Counting is an equi-join on items: candidate items (one row
-per candidate and item) are joined with basket items (one row per basket
-and distinct item); a (candidate, basket) pair matches when the number of
-joined rows equals the candidate's size.  Only matching item rows are ever
-produced - never all candidate x basket pairs - and hot items are handled
-by broadcasting the candidate side when its size is checked to be small, or
-by adaptive skew-join splitting otherwise.  The empty candidate matches
-every basket and is handled without any join.
+the basket.  Each candidate is joined with the baskets that hold its rarest
+item, and only those are tested for the other items.  Baskets are never
+regrouped, and no candidate x basket product is formed.  The candidate side
+is broadcast when its size is checked to be small; otherwise adaptive
+execution splits skewed items.  The empty candidate matches every basket and
+is handled without any join.
 """
 
 from __future__ import annotations
@@ -58,13 +56,14 @@ def containment_pairs(tx: DataFrame, sets: DataFrame, tx_key: Sequence[str] = TX
     its items.  ``sets`` has one row per distinct set (column ``set``);
     ``by`` columns of ``tx`` (such as a block id) are carried along."""
     tx_key, by = list(tx_key), list(by)
-    set_items = (sets.where(F.size("set") > 0)
-                 .select("set", F.size("set").alias("_size"), F.explode("set").alias("item")))
-    basket_items = tx.select(*tx_key, *by, F.explode("items").alias("item"))
-    joined = join_small(basket_items, set_items, "item")
-    hits = (joined.groupBy("set", "_size", *by, *tx_key)
-            .agg(F.count(F.lit(1)).alias("_m")))
-    return hits.where(F.col("_m") == F.col("_size")).select("set", *by, *tx_key)
+    held = (tx.select(F.explode("items").alias("item"))
+            .groupBy("item").agg(F.count(F.lit(1)).alias("_n")))
+    rarest = (sets.where(F.size("set") > 0).select("set", F.explode("set").alias("item"))
+              .join(held, "item", "left")
+              .groupBy("set").agg(F.min_by("item", F.coalesce("_n", F.lit(0))).alias("item")))
+    baskets = tx.select(*tx_key, *by, "items", F.explode("items").alias("item"))
+    return (join_small(baskets, rarest, "item")
+            .where(F.size(F.array_except("set", "items")) == 0).select("set", *by, *tx_key))
 
 
 def set_support(tx: DataFrame, sets: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -9,6 +9,9 @@ or with repeats) share one count, so no set is counted twice.
 from __future__ import annotations
 
 import logging
+import math
+from decimal import Decimal
+from fractions import Fraction
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +21,7 @@ from ..functions.hashing import pick_ids
 from ..operators.blocks import BLOCK_ID, assign_blocks
 from ..operators.itemsets import (containment_pairs, distinct_sets, format_itemset,
                                   parse_baskets, set_support, transactions)
+from ..session import work_dir
 from ..sources.tables import read_table
 
 LINE_KEY = ["src_file", "line_no"]
@@ -107,7 +111,10 @@ def frequent_itemsets_of(tx: DataFrame, min_share: float) -> DataFrame:
     """(items ascending, size, support) of every itemset held by at least
     ceil(min_share * baskets) baskets, mined with MLlib's distributed
     FP-growth."""
-    model = FPGrowth(itemsCol="items", minSupport=min_share, minConfidence=1.0).fit(tx)
+    n = max(1, tx.count())
+    least = max(1, math.ceil(Fraction(str(min_share)) * n))
+    # Half a basket below the limit, so that rounding cannot move it.
+    model = FPGrowth(itemsCol="items", minSupport=(least - 0.5) / n, minConfidence=1.0).fit(tx)
     fi = model.freqItemsets
     return fi.select(F.array_sort("items").alias("items"),
                      F.size("items").cast("int").alias("size"),
@@ -120,6 +127,26 @@ def frequent_itemsets(spark, data_dir, min_share: float = 0.01) -> DataFrame:
     return frequent_itemsets_of(tx, min_share)
 
 
+def association_rules(spark, data_dir, min_share: float = 0.01, min_confidence: float = 0.5) -> DataFrame:
+    """Rules from an itemset to one further item, both together held by at
+    least ``min_share`` of the baskets: joint support, confidence and lift."""
+    tx = transactions(basket_lines(spark, data_dir)).select("items")
+    n = tx.count()
+    work_dir(spark)
+    frequent = frequent_itemsets_of(tx, min_share).checkpoint()
+    rules = (frequent.where(F.col("size") > 1)
+             .select("items", "support", F.explode("items").alias("consequent"))
+             .withColumn("antecedent", F.array_except("items", F.array("consequent"))))
+    before = frequent.select(F.col("items").alias("antecedent"), F.col("support").alias("_before"))
+    single = frequent.where(F.col("size") == 1).select(
+        F.get("items", F.lit(0)).alias("consequent"), F.col("support").alias("_single"))
+    confident = F.col("support") >= F.lit(Decimal(str(min_confidence))) * F.col("_before").cast("decimal(20,0)")
+    confidence = F.col("support") / F.col("_before")
+    return (rules.join(before, "antecedent").join(single, "consequent").where(confident)
+            .select("antecedent", "consequent", "support", confidence.alias("confidence"),
+                    (confidence / (F.col("_single") / F.lit(n))).alias("lift")))
+
+
 def frequent_itemsets_from_block(spark, data_dir, k: int = 100, seed: int = SEED,
                                  pick_seed: int = SEED, min_share: float = 0.01) -> DataFrame:
     """Frequent itemsets of one random block, with their share of it."""

@@ -23,7 +23,9 @@ from ..operators.joins import join_small
 from ..session import new_work_path
 from ..sources.blockstore import (add_write, read_batches, read_block_set, read_blocks, read_meta,
                                   write_block_set, write_meta)
+from ..sources.tables import read_table
 from ..sources.text import decoded_path
+from .labelled import LABEL_FIRST_CSV, parse_lines
 from .records import KEY, RECORD_COLUMNS, SEED, records
 
 BLOCK_SET_COLUMNS = RECORD_COLUMNS + [BATCH_ID, BLOCK_ID]
@@ -91,6 +93,34 @@ def build_table_blocks(spark: SparkSession, input_path: str, root: str, key_cols
     return read_block_set(spark, root).select(*rows.columns, BATCH_ID, BLOCK_ID)
 
 
+def build_line_blocks(lines: DataFrame, root: str, k: int | None = None, seed: int = SEED,
+                      files_per_block: int | None = None) -> DataFrame:
+    """Write delivered label-first CSV lines (``src_file``, ``line_no``,
+    ``line``) as K ordered blocks of labelled rows.
+
+    A file is a batch; K defaults to the number of files.  Invalid lines go
+    to ``<root>_quarantine`` with a reason.  Refuses an existing ``root``.
+    """
+    key = ["src_file", "line_no"]
+    ranks = dense_ranks(lines, "src_file", BATCH_ID).persist(StorageLevel.MEMORY_AND_DISK)
+    k = k or max(1, ranks.count())
+    good, bad = parse_lines(lines, LABEL_FIRST_CSV)
+    blocked = assign_blocks(join_small(good, ranks, "src_file"), k, seed, key, unique_key=True)
+    routed = route_to_blocks(blocked, k, seed, key, with_occ=False,
+                             files_per_block=files_per_block or files_per_block_for(lines, k))
+    write_block_set(routed, root, {"k": k, "seed": seed, "key": key, "order": BATCH_ID},
+                    ranks.withColumnRenamed("src_file", "batch_file"))
+    bad.write.mode("errorifexists").parquet(root.rstrip("/") + "_quarantine")
+    return read_block_set(lines.sparkSession, root).select(*key, "label", "features", BATCH_ID, BLOCK_ID)
+
+
+def csv_to_ordered_blocks(spark, data_dir, k: int | None = None, seed: int = SEED) -> DataFrame:
+    """Ordered blocks of the delivered measurement lines, in a fresh folder of
+    the work area."""
+    return build_line_blocks(read_table(spark, data_dir, "collision_csv"),
+                             new_work_path(spark, "line-blocks"), k, seed)
+
+
 def block_set_report(spark: SparkSession, root: str) -> DataFrame:
     """Rows and batches per block of a written set, empty blocks included."""
     k = int(read_meta(spark, root)["k"])

@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from ..functions.hashing import block_order, pick_ids
 from ..operators import features as feat
 from ..operators import models as M
+from ..operators.batches import BATCH_ID, batch_ranks
 from ..operators.blocks import BLOCK_ID, assign_blocks
+from ..operators.joins import join_small
 from ..operators.sampling import is_test
 from ..sources.blockstore import read_blocks, read_meta
 from ..sources.tables import read_table
@@ -155,6 +157,105 @@ def blocks_needed_for_accuracy(spark, data_dir, k: int = K_RECORDS, target: floa
         rows, "step int, n_blocks int, n_train bigint, accuracy double, whole_accuracy double")
 
 
+def tune_tree_on_block(spark, data_dir, k: int = K_RECORDS, seed: int = SEED, pick_seed: int = SEED,
+                       depths: tuple[int, ...] = (2, 4, 6, 8, 10)) -> DataFrame:
+    """Choose a tree's depth by learning on one random block and checking on
+    another, then train once on the whole training side with that depth."""
+    train, test = record_sides(spark, data_dir, k, seed)
+    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    learn_id, check_id = block_order(k, pick_seed)[:2]
+    learn = train.where(F.col(BLOCK_ID) == learn_id)
+    check = train.where(F.col(BLOCK_ID) == check_id).join(learn.select(*KEY).distinct(), KEY, "left_anti")
+    learn, n_learn = M.materialise(M.to_ml(learn))
+    check, n_check = M.materialise(M.to_ml(check))
+
+    def accuracy(depth, rows, scored):
+        tree = M.estimator("decision_tree", seed).setMaxDepth(depth).fit(rows)
+        return tree.transform(scored).agg(M.accuracy_col()).first()[0]
+
+    try:
+        found = {d: accuracy(d, learn, check) if n_learn and n_check else None for d in depths}
+        best = min(depths, key=lambda d: (-(found[d] or 0.0), d))
+        whole = M.to_ml(train)
+        final = accuracy(best, whole, M.to_ml(test)) if whole.limit(1).count() else None
+    finally:
+        for df in (train, learn, check):
+            df.unpersist()
+    return spark.createDataFrame([(d, found[d], d == best, final if d == best else None) for d in depths],
+                                 "max_depth int, block_accuracy double, chosen boolean, test_accuracy double")
+
+
+def _majority(votes: list[str]):
+    """The most frequent of the non-null columns; ties go to the smaller value."""
+    cast = F.array_compact(F.array(*votes))
+    counted = F.transform(F.array_distinct(cast), lambda v: F.struct(
+        F.size(F.filter(cast, lambda x: x == v)).alias("n"), (-v).alias("minus")))
+    return -F.array_max(counted)["minus"]
+
+
+def compare_block_ensemble(spark, data_dir, k: int = K_RECORDS, m: int = 10, seed: int = SEED,
+                           pick_seed: int = SEED) -> DataFrame:
+    """Accuracy of the majority vote of trees trained on separate blocks, as
+    blocks are added, beside each tree alone and one tree trained on all."""
+    train, test = record_sides(spark, data_dir, k, seed)
+    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    voted, sizes = M.to_ml(test), []
+    order = block_order(k, pick_seed)[:m]
+    try:
+        for step, block_id in enumerate([None, *order]):
+            rows = M.to_ml(train if block_id is None else train.where(F.col(BLOCK_ID) == block_id))
+            sizes.append(rows.count())
+            if sizes[-1]:
+                tree = (M.estimator("decision_tree", seed).setPredictionCol(f"vote_{step}")
+                        .setRawPredictionCol("").setProbabilityCol(""))
+                voted = tree.fit(rows).transform(voted)
+            else:
+                voted = voted.withColumn(f"vote_{step}", F.lit(None).cast("double"))
+    finally:
+        train.unpersist()
+
+    def share(prediction):
+        return F.avg((prediction == F.col("label")).cast("double"))
+
+    # Votes become plain columns before they are compared.
+    steps = range(1, len(order) + 1)
+    result = voted.agg(share(F.col("vote_0")), *[share(F.col(f"vote_{s}")) for s in steps],
+                       *[share(_majority([f"vote_{i}" for i in range(1, s + 1)])) for s in steps]).first()
+    return spark.createDataFrame(
+        [(s, order[s - 1], sizes[s], result[s], result[len(order) + s], result[0]) for s in steps],
+        "step int, block_id int, n_train bigint, tree_accuracy double, vote_accuracy double, whole_accuracy double")
+
+
+STAGES = 10
+
+
+def accuracy_over_time_whole_vs_block(spark, data_dir, k: int = K_RECORDS, seed: int = SEED,
+                                      pick_seed: int = SEED) -> DataFrame:
+    """Cut the batches into ten stages; test each stage with trees trained on
+    the stages before it, on all of their rows and on those of one block."""
+    df = records(spark, data_dir).select(*KEY, "batch_file", "label", "features")
+    ranks = batch_ranks(df)
+    n_batches = ranks.count()
+    stage = F.floor(F.col(BATCH_ID) * STAGES / max(1, n_batches)).cast("int")
+    rows = join_small(df.where(feat.usable()), ranks.select("batch_file", stage.alias("stage")), "batch_file")
+    rows = M.to_ml(assign_blocks(rows, k, seed, KEY, copies_share_key=True), keep=("stage", BLOCK_ID))
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    in_block = F.col(BLOCK_ID) == pick_ids(k, 1, pick_seed)[0]
+    out = []
+    try:
+        sizes = {r["stage"]: (r["n"], r["n_block"]) for r in rows.groupBy("stage").agg(
+            F.count(F.lit(1)).alias("n"), F.count_if(in_block).alias("n_block")).collect()}
+        for now in sorted(s for s in sizes if s > 0):
+            for i, (scope, part) in enumerate((("whole", F.lit(True)), ("block", in_block))):
+                n_train = sum(n[i] for s, n in sizes.items() if s < now)
+                score = M.fit_and_score("decision_tree", scope, rows.where((F.col("stage") < now) & part), n_train,
+                                        rows.where(F.col("stage") == now), sizes[now][0], seed)
+                out.append((now, scope, n_train, sizes[now][0], score.accuracy))
+    finally:
+        rows.unpersist()
+    return spark.createDataFrame(out, "stage int, scope string, n_train bigint, n_test bigint, accuracy double")
+
+
 # -- terrain classes --------------------------------------------------------------
 
 COVER_KEY = ["src_file", "line_no"]

@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.hashing import block_order, pick_ids
-from ..functions.stats import Z_999, dkw_bound
+from ..functions.stats import Z_999, dkw_bound, two_sample_bound
 from ..operators import estimates as est
 from ..operators import features as feat
 from ..operators.batches import BATCH_ID, batch_ranks, tag_batches
 from ..operators.blocks import (BLOCK_ID, assign_blocks, batch_block_balance,
                                 block_positions, block_size_uniformity, block_summary)
-from ..operators.distribution import cdf_gaps
+from ..operators.distribution import cdf_gaps, successive_gaps
 from ..operators.sampling import sample_blocks, train_test_split
 from ..sources.blockstore import read_blocks, read_meta
 from ..sources.tables import read_table
@@ -104,6 +104,16 @@ def batch_summary(spark, data_dir) -> DataFrame:
         "min_detected", "max_detected", "n_no_time", "n_late")
 
 
+def batch_drift_report(spark, data_dir) -> DataFrame:
+    """Per batch and feature, the KS distance from the batch before, flagged
+    when it exceeds what two samples of one distribution would show."""
+    df = tag_batches(records(spark, data_dir).select("batch_file", "features"))
+    gaps = successive_gaps(feat.feature_values(df, feat.WIDTH, keep=[BATCH_ID]), "value", BATCH_ID, ["feature"])
+    return gaps.select(BATCH_ID, "feature", "n", "n_before", "gap",
+                       two_sample_bound("n", "n_before").alias("bound")) \
+        .withColumn("drifted", F.col("gap") > F.col("bound"))
+
+
 # -- features -------------------------------------------------------------------
 
 def extract_record_feature(spark, data_dir, i: int = 0) -> DataFrame:
