@@ -11,13 +11,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.blocks import BLOCK_ID, assign_blocks, files_per_block_for, route_to_blocks
 from ..operators.features import as_arrays, element
 from ..operators.sampling import pick_ids
-from ..session import new_work_path
+from ..session import new_work_path, work_dir
 from ..sources.blockstore import read_blocks, read_meta, write_meta
 from .labelled import cover_rows, truncated
 
@@ -29,8 +29,10 @@ K = 12
 def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines per class value and its share of all valid lines."""
     rows = cover_rows(spark, data_dir)
-    counts = rows.groupBy("label").agg(F.count(F.lit(1)).alias("n"))
-    return counts.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy()))
+    work_dir(spark)
+    counts = rows.groupBy("label").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    total = counts.agg(F.sum("n")).first()[0] or 1
+    return counts.withColumn("share", F.col("n") / F.lit(total))
 
 
 def feature_histogram(rows: DataFrame, i: int = 0, by: Sequence[str] = ()) -> DataFrame:

@@ -126,9 +126,12 @@ def test_estimates_from_a_stored_block_equal_those_from_the_table(spark, small,
     assert rows(R.stored_label_rate(spark, built, 9)) == rows(R.estimate_label_rate(spark, small, 6, 5, 9))
     assert rows(R.stored_row_counts(spark, built, 9)) == rows(R.estimate_row_counts(spark, small, 6, 5, 9))
     assert rows(R.stored_feature_means(spark, built, 9)) == rows(R.estimate_feature_means(spark, small, 6, 5, 9))
-    stored_q = R.stored_feature_quantiles(spark, built, 9)
-    plan = stored_q._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in plan
+    assert rows(R.stored_feature_quantiles(spark, built, 9)) == rows(R.approx_feature_quantiles(spark, small, 6, 5, 9))
+    # Quantiles read the block once, into a checkpoint, so the scan that all
+    # of these estimates start from is checked itself.
+    for df in (R.stored_feature_means(spark, built, 9), R._stored_block(spark, built, 9)[0]):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "PartitionFilters: [" in plan and "block_id" in plan.split("PartitionFilters: [")[1].split("]")[0]
 
 
 def test_health_check_passes_a_built_set_and_catches_disorder(spark, small, built):
