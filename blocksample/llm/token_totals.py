@@ -100,11 +100,13 @@ def read_totals(spark: SparkSession, store: str) -> DataFrame:
 
 def corpus_token_totals(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None,
                         tokenizer: str = "byte_bpe_50k") -> DataFrame:
-    """Token totals of the documents, without repeated copies.
+    """Token totals of all documents, and beside them those without copies.
 
     Three batches build them: all documents with a quick estimate of four
     bytes a token, the exact counts as a revision, and the deletion of exact
-    copies.
+    copies.  ``documents``, ``tokens`` and ``bytes`` are the totals before that
+    deletion, the ``distinct_`` columns those after it: there a text counts
+    once, for the document with the largest id.
     """
     docs = read_table(spark, data_dir, "documents")
     store = new_work_path(spark, "token-totals")
@@ -115,6 +117,9 @@ def corpus_token_totals(spark: SparkSession, data_dir: str, tokenizer_dir: str |
     tokens = count_tokens(docs, tokenizer_path(f"{tokenizer}.json", tokenizer_dir)).withColumnRenamed("id", "doc_id")
     exact = staged(keys.join(tokens, "doc_id"), "token-counts")
     commit_changes(revised(estimate, exact), store, "exact counts")
+    every = read_totals(spark, store)
     copies = exact_copies(docs).where("not kept").select("doc_id")
     commit_changes(deleted(exact.join(copies, "doc_id", "left_semi")), store, "exact copies")
-    return read_totals(spark, store)
+    distinct = read_totals(spark, store).withColumnsRenamed({c: f"distinct_{c}" for c in TOTALS})
+    return every.unionByName(distinct, allowMissingColumns=True).groupBy(*KEYS).agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in [*TOTALS, *[f"distinct_{c}" for c in TOTALS]]])

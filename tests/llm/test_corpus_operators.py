@@ -23,7 +23,8 @@ from blocksample.llm.quality import quality_score, scored_documents
 from blocksample.llm.sharding import assign_shards
 from blocksample.llm.suffixes import suffix_array
 from blocksample.llm.token_files import document_digests, read_token_file, write_token_files
-from blocksample.llm.token_totals import commit_changes, deleted, inserted, read_totals, revised
+from blocksample.llm.token_totals import (commit_changes, corpus_token_totals, deleted, inserted, read_totals,
+                                           revised)
 from blocksample.llm.tokens import tokenizer_path
 from blocksample.llm.warc import LoserTree, archived_pages, merge_runs, write_archives
 
@@ -141,6 +142,27 @@ def test_token_totals(spark, tmp_path):
     assert {tuple(r) for r in read_totals(spark, store).collect()} == {("s", "en", "v1", 2, 22, 80), ("s", None, "v1", 1, 5, 9)}
 
 
+def _expected_totals(rows):
+    """Totals per source and language: of all rows, and with each text counted once."""
+    plain = Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json"))
+    last = {}
+    for i, (doc_id, text, _, _) in enumerate(rows):
+        last[text or ""] = max(last.get(text or "", (-1, -1)), (-1 if doc_id is None else doc_id, i))
+    totals = collections.defaultdict(lambda: np.zeros(6, int))
+    for i, (_, text, source, lang) in enumerate(rows):
+        one = [1, len(plain.encode(text or "", add_special_tokens=False).ids), len((text or "").encode())]
+        totals[source, lang] += [*one, *(one if last[text or ""][1] == i else [0, 0, 0])]
+    return {(*key, "byte_bpe_50k", *total.tolist()) for key, total in totals.items()}
+
+
+def test_token_totals_cover_copies(spark, tmp_path):
+    rows = [(1, "same words here", "web", "en"), (2, "same words here", "web", "en"), (3, "same words here", "books", "en"),
+            (4, "other", "web", None), (5, None, "web", "en"), (6, "", "mail", "en")]
+    spark.createDataFrame(rows, "doc_id long, text string, source string, lang string").write.parquet(
+        str(tmp_path / "documents.parquet"))
+    assert {tuple(r) for r in corpus_token_totals(spark, str(tmp_path)).collect()} == _expected_totals(rows)
+
+
 def _words(text, pattern):
     return re.findall(pattern, re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
 
