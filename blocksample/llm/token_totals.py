@@ -19,6 +19,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..session import new_work_path
 from ..sources.tables import read_table
@@ -30,18 +31,22 @@ KEYS = ["source", "lang", "tokenizer"]
 TOTALS = ["documents", "tokens", "bytes"]
 
 
-def count_tokens(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, ``tokens``) for every row; a null text has none."""
+def count_tokens(docs: DataFrame, tokenizer: str, text_col: str = "text") -> DataFrame:
+    """Every row with ``tokens`` in place of its text; a null text has none."""
+    rest = docs.drop(text_col)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(1)
+            texts = batch.column(0)
             counts = []
             for at in range(0, len(texts), 256):
                 counts += [len(ids) // 4 for ids in encoder(tokenizer).encode(texts.slice(at, 256).to_pylist())]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts, pa.int64())], ["id", "tokens"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(counts, pa.int64())], names)
 
-    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    return rows.mapInArrow(count, f"id {rows.schema['id'].dataType.simpleString()}, tokens long")
+    names = [*rest.columns, "tokens"]
+    types = [*[f.dataType for f in rest.schema], T.LongType()]
+    return docs.select(F.coalesce(text_col, F.lit("")).alias(text_col), *rest.columns).mapInArrow(
+        count, T.StructType([T.StructField(n, t) for n, t in zip(names, types)]))
 
 
 def inserted(counts: DataFrame) -> DataFrame:
@@ -108,18 +113,20 @@ def corpus_token_totals(spark: SparkSession, data_dir: str, tokenizer_dir: str |
     deletion, the ``distinct_`` columns those after it: there a text counts
     once, for the document with the largest id.
     """
-    docs = read_table(spark, data_dir, "documents")
+    text = F.coalesce("text", F.lit(""))
+    docs = read_table(spark, data_dir, "documents").select(
+        "doc_id", "source", "lang", F.lit(tokenizer).alias("tokenizer"), F.octet_length(text).cast("long").alias("bytes"),
+        F.sha2(text, 256).alias("sha"), "text")
     store = new_work_path(spark, "token-totals")
-    size = F.octet_length(F.coalesce("text", F.lit(""))).cast("long")
-    keys = docs.select("doc_id", "source", "lang", F.lit(tokenizer).alias("tokenizer"), size.alias("bytes"))
-    estimate = keys.withColumn("tokens", F.expr("bytes div 4"))
+    estimate = docs.withColumn("tokens", F.expr("bytes div 4"))
     commit_changes(inserted(estimate), store, "estimate")
-    tokens = count_tokens(docs, tokenizer_path(f"{tokenizer}.json", tokenizer_dir)).withColumnRenamed("id", "doc_id")
-    exact = staged(keys.join(tokens, "doc_id"), "token-counts")
+    # Ids can be null or repeated, so rows are told apart by a number of their own.
+    exact = staged(count_tokens(docs, tokenizer_path(f"{tokenizer}.json", tokenizer_dir))
+                   .withColumn("row", F.monotonically_increasing_id()), "token-counts")
     commit_changes(revised(estimate, exact), store, "exact counts")
     every = read_totals(spark, store)
-    copies = exact_copies(docs).where("not kept").select("doc_id")
-    commit_changes(deleted(exact.join(copies, "doc_id", "left_semi")), store, "exact copies")
+    copies = exact_copies(exact.withColumn("place", F.struct("doc_id", "row")), "place", "sha").where("not kept")
+    commit_changes(deleted(exact.join(copies.select("place.row"), "row", "left_semi")), store, "exact copies")
     distinct = read_totals(spark, store).withColumnsRenamed({c: f"distinct_{c}" for c in TOTALS})
     return every.unionByName(distinct, allowMissingColumns=True).groupBy(*KEYS).agg(
         *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in [*TOTALS, *[f"distinct_{c}" for c in TOTALS]]])

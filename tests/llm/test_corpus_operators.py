@@ -163,6 +163,14 @@ def test_token_totals_cover_copies(spark, tmp_path):
     assert {tuple(r) for r in corpus_token_totals(spark, str(tmp_path)).collect()} == _expected_totals(rows)
 
 
+def test_token_totals_with_null_and_repeated_ids(spark, tmp_path):
+    rows = [(None, "no id", "web", "en"), (None, "nor here", "web", "en"), (7, "one text", "web", "en"),
+            (7, "another text, longer", "web", "de"), (8, "twice", "web", "en"), (8, "twice", "web", "en")]
+    spark.createDataFrame(rows, "doc_id long, text string, source string, lang string").write.parquet(
+        str(tmp_path / "documents.parquet"))
+    assert {tuple(r) for r in corpus_token_totals(spark, str(tmp_path)).collect()} == _expected_totals(rows)
+
+
 def _words(text, pattern):
     return re.findall(pattern, re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
 
