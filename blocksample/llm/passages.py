@@ -4,10 +4,13 @@ Every byte covered by a 50-byte string that also starts in a document with a
 smaller id goes.  To spread the sorting, each 50-byte window belongs to the
 smallest hash among the short strings inside it: equal windows have equal
 hashes, and neighbouring windows mostly share one, so text moves in segments
-of consecutive windows.
+of consecutive windows.  A short string that many different texts surround
+would gather a segment of each in one place; the windows of such a string are
+spread by a hash of all their 50 bytes instead.
 
 1. Texts are staged as chunks.  Chunks send their segment hashes to the owners
-   of hash ranges, which answer with those that more than one document has.
+   of hash ranges, which answer with those that more than one document has
+   and with those whose segments are to be spread.
 2. Chunks send the segments behind repeated hashes to the range owners, each
    distinct segment once with its smallest document id.
 3. An owner sorts the suffixes of its segments (difference-cover algorithm),
@@ -40,6 +43,7 @@ CHUNK_ROWS = 2_000
 BLOCK_BYTES = 500_000
 SORT_BYTES = 250_000
 RANGE_BYTES = 4_000_000  # of text per range owner
+HASH_BYTES = 1_000_000  # of different segments behind one hash, before they are spread
 NO_ID = -(1 << 63)
 
 _BYTE_HASH = np.random.default_rng(20).integers(1, 1 << 63, 256, np.uint64) | np.uint64(1)
@@ -68,6 +72,16 @@ def window_hashes(data: np.ndarray) -> np.ndarray:
     return low ^ (low >> np.uint64(32))
 
 
+def whole_hashes(data: np.ndarray) -> np.ndarray:
+    """For each 50-byte window, a hash of all its bytes."""
+    step = {1: _BYTE_HASH[data]}
+    for n in (1, 2, 4, 8, 16):
+        step[2 * n] = step[n][:-n] * _power(n) + step[n][n:]
+    whole = (step[32][:-18] * _power(16) + step[16][32:-2]) * _power(2) + step[2][48:]
+    whole = (whole ^ (whole >> np.uint64(32))) * _FACTOR
+    return whole ^ (whole >> np.uint64(32))
+
+
 def read_blocks(path: str) -> Iterator[tuple[list[int], list[bytes]]]:
     """(ids, texts) of a chunk in blocks of about a megabyte, in file order."""
     system, inner = open_path(path)
@@ -110,43 +124,63 @@ def _range_of(hashes: np.ndarray, ranges: int) -> np.ndarray:
     return ((hashes >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
 
 
-def _chunk_hashes(path: str) -> tuple[np.ndarray, np.ndarray]:
+def _chunk_hashes(path: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct segment hashes of a chunk in order; whether several documents
-    of the chunk have them."""
-    hashes, docs, before = [], [], 0
+    of the chunk have them; about how many bytes their different segments take."""
+    hashes, docs, sizes, marks, before = [], [], [], [], 0
     for ids, texts in read_blocks(path):
-        _, h, d, _, _ = segments(texts)
-        hashes.append(h)
-        docs.append(d + before)
+        joined, h, d, first, count = segments(texts)
+        if len(h):
+            whole = whole_hashes(np.frombuffer(joined, np.uint8))
+            marks.append(whole[first] * _FACTOR + whole[first + count - 1])
+            hashes.append(h)
+            docs.append(d + before)
+            sizes.append(count + WINDOW - 1)
         before += len(ids)
     if not hashes:
-        return np.empty(0, np.uint64), np.empty(0, bool)
-    h, d = np.concatenate(hashes), np.concatenate(docs)
-    order = np.argsort(h, kind="stable")
-    h, d = h[order], d[order]
+        return np.empty(0, np.uint64), np.empty(0, bool), np.empty(0, np.int64)
+    h, d, size, mark = (np.concatenate(x) for x in (hashes, docs, sizes, marks))
+    order = np.lexsort((mark, h))
+    h, d, size, mark = h[order], d[order], size[order], mark[order]
     distinct, first = np.unique(h, return_index=True)
-    if not len(distinct):
-        return distinct, np.empty(0, bool)
-    return distinct, np.minimum.reduceat(d, first) != np.maximum.reduceat(d, first)
+    size[1:][(h[1:] == h[:-1]) & (mark[1:] == mark[:-1])] = 0  # the same segment again
+    return distinct, np.minimum.reduceat(d, first) != np.maximum.reduceat(d, first), np.add.reduceat(size, first)
 
 
-def _shared_segments(path: str, shared: np.ndarray):
+def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which values are in ``known`` (sorted)."""
+    if not len(known):
+        return np.zeros(len(values), bool)
+    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
+
+
+def _shared_segments(path: str, shared: np.ndarray, spread: np.ndarray):
     """Blocks of a chunk with the segments whose hash is in ``shared`` (sorted):
     ids, texts, and per segment its hash, document, first window, windows and
-    text."""
+    text.  Those in ``spread`` (sorted) come as single windows, each with the
+    hash of its own 50 bytes."""
     for ids, texts in read_blocks(path):
         joined, h, d, first, count = segments(texts)
-        at = np.minimum(np.searchsorted(shared, h), max(0, len(shared) - 1))
-        hit = np.flatnonzero(shared[at] == h) if len(shared) else np.empty(0, np.int64)
-        parts = [joined[a:b] for a, b in zip(first[hit].tolist(), (first + count + WINDOW - 1)[hit].tolist())]
-        yield ids, texts, h[hit], d[hit], first[hit], count[hit], parts
-
-
-def _distinct_segments(path: str, shared: np.ndarray) -> tuple[dict[bytes, int], list[int], list[int]]:
+        hit = _among(h, shared)
+        h, d, first, count = h[hit], d[hit], first[hit], count[hit]
+        wide = _among(h, spread)
+        if wide.any():
+            times = np.where(wide, count, 1)
+            turn = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+            h, d, first, count, wide = (np.repeat(x, times) for x in (h, d, first, count, wide))
+            first = first + turn
+            h[wide] = whole_hashes(np.frombuffer(joined, np.uint8))[first[wide]]
+            count[wide] = 1
+        parts = [joined[a:b] for a, b in zip(first.tolist(), (first + count + WINDOW - 1).tolist())]
+        yield ids, texts, h, d, first, count, parts
+
+
+def _distinct_segments(path: str, shared: np.ndarray,
+                       spread: np.ndarray) -> tuple[dict[bytes, int], list[int], list[int]]:
     """Distinct segments of a chunk with their number, hashes and smallest ids."""
     numbers: dict[bytes, int] = {}
     hashes, lowest = [], []
-    for ids, _, h, d, _, _, parts in _shared_segments(path, shared):
+    for ids, _, h, d, _, _, parts in _shared_segments(path, shared, spread):
         for value, doc, part in zip(h.tolist(), d.tolist(), parts):
             number = numbers.setdefault(part, len(numbers))
             if number == len(hashes):
@@ -224,33 +258,40 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     chunks = sorted(spark.read.schema(texts.schema).parquet(folder).inputFiles())
     total = docs.select(F.sum(F.octet_length(text_col))).first()[0] or 0
     ranges = -(-total // RANGE_BYTES) + 12
+    most = HASH_BYTES
     per_chunk = spark.range(0, len(chunks), 1, max(1, len(chunks)))
 
     def send_hashes(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for chunk in (c for f in frames for c in f["id"].tolist()):
-            hashes, several = _chunk_hashes(chunks[chunk])
+            hashes, several, sizes = _chunk_hashes(chunks[chunk])
             owner = _range_of(hashes, ranges)
             for r in np.unique(owner).tolist():
                 mine = slice(*np.searchsorted(owner, [r, r + 1]))
                 yield pd.DataFrame({"range": [r], "chunk": [chunk], "hashes": [hashes[mine].tobytes()],
-                                    "several": [np.packbits(several[mine]).tobytes()]})
+                                    "several": [np.packbits(several[mine]).tobytes()],
+                                    "sizes": [zstandard.compress(sizes[mine].tobytes())]})
 
     def find_shared(pdf: pd.DataFrame) -> pd.DataFrame:
         parts = [np.frombuffer(h, np.uint64) for h in pdf["hashes"]]
         flags = [np.unpackbits(np.frombuffer(s, np.uint8), count=len(p)).astype(bool)
                  for s, p in zip(pdf["several"], parts)]
+        sizes = np.concatenate([np.frombuffer(zstandard.decompress(s), np.int64) for s in pdf["sizes"]])
         _, inverse, count = np.unique(np.concatenate(parts), return_inverse=True, return_counts=True)
-        shared = np.split((count[inverse] > 1) | (np.bincount(inverse, np.concatenate(flags)) > 0)[inverse],
-                          np.cumsum([len(p) for p in parts])[:-1])
+        ends = np.cumsum([len(p) for p in parts])[:-1]
+        several = (count[inverse] > 1) | (np.bincount(inverse, np.concatenate(flags)) > 0)[inverse]
+        wide = several & (np.bincount(inverse, sizes) > most)[inverse]
         return pd.DataFrame({"chunk": pdf["chunk"], "range": pdf["range"],
-                             "shared": [p[s].tobytes() for p, s in zip(parts, shared)]})
+                             "shared": [p[s].tobytes() for p, s in zip(parts, np.split(several, ends))],
+                             "spread": [p[s].tobytes() for p, s in zip(parts, np.split(wide, ends))]})
 
-    def all_shared(pdf: pd.DataFrame) -> np.ndarray:
-        return np.concatenate([np.frombuffer(s, np.uint64) for s in pdf.sort_values("range")["shared"]])
+    def all_shared(pdf: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes that several documents have, and those of them to spread."""
+        pdf = pdf.sort_values("range")
+        return tuple(np.frombuffer(b"".join(pdf[c]), np.uint64) for c in ("shared", "spread"))
 
     def send_segments(pdf: pd.DataFrame) -> pd.DataFrame:
         chunk = int(pdf["chunk"].iloc[0])
-        numbers, hashes, lowest = _distinct_segments(chunks[chunk], all_shared(pdf))
+        numbers, hashes, lowest = _distinct_segments(chunks[chunk], *all_shared(pdf))
         parts, hashes, lowest = list(numbers), np.array(hashes, np.uint64), np.array(lowest, np.int64)
         owner = _range_of(hashes, ranges)
         order = np.argsort(owner, kind="stable")
@@ -289,14 +330,14 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     def cut(key: tuple, shared: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         path = chunks[int(key[0])]
-        mine = all_shared(shared) if len(shared) else np.empty(0, np.uint64)
+        mine = all_shared(shared)
         runs = np.concatenate([np.frombuffer(a, np.int64).reshape(-1, 4) for a in answers["runs"]]
                               or [np.empty((0, 4), np.int64)])
         runs = runs[np.lexsort((runs[:, 1], runs[:, 0]))]
-        numbers, _, _ = _distinct_segments(path, mine)
+        numbers, _, _ = _distinct_segments(path, *mine)
         first_run = np.searchsorted(runs[:, 0], np.arange(len(numbers) + 1))
         rows = []
-        for ids, texts, _, d, first, _, parts in _shared_segments(path, mine):
+        for ids, texts, _, d, first, _, parts in _shared_segments(path, *mine):
             cover = np.zeros(sum(map(len, texts)) + 1, np.int64)
             number = np.array([numbers[p] for p in parts], np.int64)
             count = (first_run[number + 1] - first_run[number]) if len(number) else number
@@ -316,13 +357,13 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         return pd.DataFrame(rows, columns=["id", "n_bytes", "n_removed", "n_spans", "kept_sha256"]).astype(
             {"id": "Int64"})
 
-    shared = staged(per_chunk.mapInPandas(send_hashes, "range long, chunk long, hashes binary, several binary")
-                    .groupBy("range").applyInPandas(find_shared, "chunk long, range long, shared binary"),
+    shared = staged(per_chunk.mapInPandas(send_hashes, "range long, chunk long, hashes binary, several binary, sizes binary")
+                    .groupBy("range").applyInPandas(find_shared, "chunk long, range long, shared binary, spread binary"),
                     "shared-hashes")
     answers = staged(shared.groupBy("chunk").applyInPandas(
         send_segments, "range long, chunk long, numbers binary, hashes binary, lowest binary, sizes binary, text binary")
         .groupBy("range").applyInPandas(find_owners, "chunk long, range long, runs binary"), "window-owners")
     every = shared.unionByName(per_chunk.select(F.col("id").alias("chunk"), F.lit(-1).cast("long").alias("range"),
-                                                F.lit(b"").alias("shared")))
+                                                F.lit(b"").alias("shared"), F.lit(b"").alias("spread")))
     return every.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInPandas(
         cut, "id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string").withColumnRenamed("id", id_col)

@@ -10,10 +10,12 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
-from blocksample.llm import near_dedup, packing
+from blocksample.llm import near_dedup, packing, passages
 from blocksample.llm.components import connected_components
 from blocksample.llm.decontamination import contaminated_documents
 from blocksample.llm.exact_dedup import drop_exact_copies, exact_copies
@@ -236,7 +238,9 @@ def test_suffix_array():
         assert suffix_array(np.array(s, np.int64)).tolist() == sorted(range(len(s)), key=lambda i: s[i:])
 
 
-def test_repeated_passages(docs, texts, empty):
+@pytest.mark.parametrize("hash_bytes", [passages.HASH_BYTES, 300])
+def test_repeated_passages(docs, texts, empty, monkeypatch, hash_bytes):
+    monkeypatch.setattr(passages, "HASH_BYTES", hash_bytes)
     rows = {r.doc_id: r for r in repeated_passages(docs).collect()}
     seen = set()
     for i, text in enumerate(texts):
@@ -253,6 +257,18 @@ def test_repeated_passages(docs, texts, empty):
     assert repeated_passages(empty).count() == 0
 
 
+def test_a_phrase_in_many_texts_is_spread(tmp_path):
+    rng = random.Random(6)
+    letters = lambda: "".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(60))
+    path = str(tmp_path / "chunk.parquet")
+    pq.write_table(pa.table({"id": list(range(300)), "text": [
+        letters() + " all rights reserved by us " + letters() for _ in range(300)]}), path)
+    hashes, several, sizes = passages._chunk_hashes(path)
+    most = lambda spread: max(collections.Counter(passages._distinct_segments(path, hashes[several], spread)[1]).values())
+    assert most(hashes[:0]) > 50
+    assert most(hashes[several & (sizes > 1000)]) < 20
+
+
 def test_quality_on_held_out_documents(spark, empty):
     rng = random.Random(5)
     good = lambda: _prose(rng, rng.randint(20, 90))
