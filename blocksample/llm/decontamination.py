@@ -41,13 +41,13 @@ def words(text: str | None) -> list[bytes]:
 class Phrases:
     """The windows of one block of benchmark items, as word numbers."""
 
-    def __init__(self, items: list[tuple[str, str | None]], window: int):
+    def __init__(self, items: list[tuple[str, str | None]], window: int, shortest: int):
         self.word_ids: dict[bytes, int] = {}
         owners: dict[tuple[int, ...], set[str]] = defaultdict(set)
         for item_id, text in items:
             ids = [self.word_ids.setdefault(w, len(self.word_ids) + BREAK + 1) for w in words(text)]
             size = min(window, len(ids))
-            for i in range(len(ids) - size + 1 if ids else 0):
+            for i in range(len(ids) - size + 1 if len(ids) >= shortest else 0):
                 owners[tuple(ids[i:i + size])].add(item_id)
         self.by_length: dict[int, tuple[np.ndarray, list[set[str]]]] = {}
         for size in sorted({len(p) for p in owners}):
@@ -56,10 +56,10 @@ class Phrases:
 
 
 @lru_cache(maxsize=1)
-def _phrases(path: str, window: int) -> Phrases:
+def _phrases(path: str, window: int, shortest: int) -> Phrases:
     system, inner = open_path(path)
     table = pq.read_table(inner, filesystem=system)
-    return Phrases(list(zip(table["item"].to_pylist(), table["text"].to_pylist())), window)
+    return Phrases(list(zip(table["item"].to_pylist(), table["text"].to_pylist())), window, shortest)
 
 
 def _search(shard: list[bytes], phrases: Phrases) -> Iterator[tuple[int, int, set[str]]]:
@@ -84,7 +84,7 @@ def _search(shard: list[bytes], phrases: Phrases) -> Iterator[tuple[int, int, se
             yield at, size, owners[phrase]
 
 
-def search_shard(texts: list[str | None], blocks: list[str], window: int) -> list[dict]:
+def search_shard(texts: list[str | None], blocks: list[str], window: int, shortest: int) -> list[dict]:
     """What ``contamination`` returns, for the texts of one shard."""
     shard, starts = [], []
     for text in texts:
@@ -95,7 +95,7 @@ def search_shard(texts: list[str | None], blocks: list[str], window: int) -> lis
     cover = np.zeros(len(shard) + 1, np.int64)
     items: dict[int, set[str]] = defaultdict(set)
     for block in blocks:
-        for at, size, owners in _search(shard, _phrases(block, window)):
+        for at, size, owners in _search(shard, _phrases(block, window, shortest)):
             cover[at] += 1
             cover[at + size] -= 1
             items[int(np.searchsorted(starts, at, "right")) - 1] |= owners
@@ -112,11 +112,13 @@ def search_shard(texts: list[str | None], blocks: list[str], window: int) -> lis
             for i, size in enumerate(sizes.tolist())]
 
 
-def contamination(items: DataFrame, window: int = 10, id_col: str = "item_id", text_col: str = "text"):
+def contamination(items: DataFrame, window: int = 10, id_col: str = "item_id", text_col: str = "text",
+                  shortest: int = 1):
     """Column function that looks for benchmark items in a text column.
 
     A window is ``window`` consecutive words of an item, or all words of a
-    shorter one; items without words match nothing.  The result is a struct:
+    shorter one; items of fewer than ``shortest`` words, and those without any,
+    match nothing.  The result is a struct:
     ``n_words`` of the text, ``n_hit`` words inside occurrences, ``n_items``,
     ``items_sha256`` of the sorted item ids joined by commas, and the merged
     ``spans`` of words to remove (first and last, from 0).  A null text has no
@@ -139,9 +141,9 @@ def contamination(items: DataFrame, window: int = 10, id_col: str = "item_id", t
             shard.append(text.as_py())
             size += len(shard[-1] or "")
             if size >= SHARD_BYTES:
-                rows += search_shard(shard, blocks, window)
+                rows += search_shard(shard, blocks, window, shortest)
                 shard, size = [], 0
-        return pa.array(rows + (search_shard(shard, blocks, window) if shard else []), schema)
+        return pa.array(rows + (search_shard(shard, blocks, window, shortest) if shard else []), schema)
 
     return look_up
 

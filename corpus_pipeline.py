@@ -36,8 +36,11 @@ def drop_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold ten or more consecutive words of a benchmark item."""
-    found = contamination(read_table(spark, sf_dir, "benchmark"))
+    """Drop documents that hold ten or more consecutive words of a benchmark item.
+
+    Items of fewer than ten words drop nothing: clean text holds such phrases too.
+    """
+    found = contamination(read_table(spark, sf_dir, "benchmark"), 10, shortest=10)
     return docs.where(found("text")["n_hit"] == 0)
 
 

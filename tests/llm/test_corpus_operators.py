@@ -29,6 +29,7 @@ from blocksample.llm.token_totals import (commit_changes, corpus_token_totals, d
                                            revised)
 from blocksample.llm.tokens import tokenizer_path
 from blocksample.llm.warc import LoserTree, archived_pages, merge_runs, write_archives
+from corpus_pipeline import drop_benchmark_text
 
 # Columns named like the operators' own must not disturb them.
 SCHEMA = "doc_id long, text string, hash string, row int, node int, id int, s int"
@@ -203,6 +204,14 @@ def test_contamination(spark, docs, texts, empty):
     assert not any(r.contaminated for r in contaminated_documents(docs, table.limit(0)).collect())
 
 
+def test_short_benchmark_items_drop_no_document(spark, tmp_path):
+    item = "ten words of an item that a document may hold"
+    spark.createDataFrame([(1, "of the"), (2, item)], "item_id long, text string").write.parquet(
+        str(tmp_path / "benchmark.parquet"))
+    docs = spark.createDataFrame([(1, "the end of the day"), (2, f"so {item} whole")], "doc_id long, text string")
+    assert [r.doc_id for r in drop_benchmark_text(spark, docs, str(tmp_path)).collect()] == [1]
+
+
 @pytest.mark.parametrize("size, hundredths", [(3, 85), (5, 80)])
 def test_near_copies(docs, texts, empty, monkeypatch, size, hundredths):
     monkeypatch.setattr(near_dedup, "BLOCK", 40)
