@@ -7,7 +7,8 @@ candidates.  Inside a connected group of candidates the Jaccard similarity is
 first estimated from the registers, corrected for chance collisions, and pairs
 near the threshold or above are confirmed on their full sets.
 
-Documents with equal sets are one node throughout.  Groups of candidates are
+Documents with equal sets are one node throughout, named by the smallest id and
+a hash of its text, because an id can stand for several texts.  Groups of candidates are
 cut into blocks of bounded size and every pair of blocks is compared, so no
 task holds a large group and no link is lost; tasks return a spanning forest
 of links, never all pairs.
@@ -35,6 +36,8 @@ HASH_BITS = 52
 BLOCK = 96
 MARGIN = 0.2
 ODD = np.uint64(0x9E3779B97F4A7C15)
+NODE = pa.struct([("id", pa.int64()), ("text_hash", pa.int64())])
+LINK = "a struct<id:bigint,text_hash:bigint>, b struct<id:bigint,text_hash:bigint>"
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -165,27 +168,22 @@ def _compare(size: int, threshold: float):
                     found += links(current, rows) if len(rows) > 1 else ()
                     current, rows = key, []
                 rows.append((node, text))
-            yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], pa.int64()) for i in (0, 1)], ["a", "b"])
+            yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], NODE) for i in (0, 1)], ["a", "b"])
         found = list(links(current, rows)) if len(rows) > 1 else []
-        yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], pa.int64()) for i in (0, 1)], ["a", "b"])
+        yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], NODE) for i in (0, 1)], ["a", "b"])
 
     return compare
 
 
-def near_copies(docs: DataFrame, size: int = 5, threshold: float = 0.8, id_col: str = "doc_id",
-                text_col: str = "text") -> DataFrame:
-    """Group documents whose shingle sets are at least ``threshold`` similar.
+def _node(id_col: str, text_col: str):
+    return F.struct(F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("text_hash"))
 
-    Returns one row per input row: the id, ``n_shingles``, ``component_id``
-    (smallest id reachable over links) and ``kept`` (it is that document).  A
-    text without words is linked with nothing.  Rows with a null id are
-    grouped like others under a null ``component_id`` of their own and kept;
-    rows that repeat an id share its component.  ``threshold`` counts in whole
-    hundredths.
-    """
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+
+def _grouped(docs: DataFrame, size: int, threshold: float, id_col: str, text_col: str) -> DataFrame:
+    """(``id`` with the hash of the text, ``n``, ``component_id``) of every row."""
+    rows = docs.select(_node(id_col, text_col).alias("id"), F.col(text_col).alias("text"))
     sketches = staged(rows.select("id", _bands(size, threshold)("text").alias("s")).select("id", "s.*"), "sketches")
-    nodes = staged(sketches.where("n > 0 and id is not null").groupBy("digest").agg(
+    nodes = staged(sketches.where("n > 0 and id.id is not null").groupBy("digest").agg(
         F.min("id").alias("node"), F.first("bands").alias("bands")), "distinct-sets")
     banded = nodes.select("node", F.explode("bands").alias("band"))
     shared = staged(banded.groupBy("band").agg(F.min("node").alias("low"), F.count(F.lit(1)).alias("size"))
@@ -203,13 +201,27 @@ def near_copies(docs: DataFrame, size: int = 5, threshold: float = 0.8, id_col:
     keys = ["component", "i", "j"]
     links = staged(blocks.join(texts, blocks["node"] == texts["id"]).select(*keys, "node", "text")
                    .repartition(*keys).sortWithinPartitions(*keys)
-                   .mapInArrow(_compare(size, threshold), "a long, b long"), "near-copy-links")
+                   .mapInArrow(_compare(size, threshold), LINK), "near-copy-links")
     found = connected_components(links)
     groups = staged(nodes.select("digest", "node").join(found, "node", "left").select(
         "digest", F.coalesce("component", "node").alias("component")), "near-copy-groups")
     return sketches.join(groups, "digest", "left").select(
-        F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
-        F.when(F.col("id").isNotNull(), F.coalesce("component", "id")).alias("component_id")).withColumn(
+        "id", "n", F.when(F.col("id.id").isNotNull(), F.coalesce("component.id", "id.id")).alias("component_id"))
+
+
+def near_copies(docs: DataFrame, size: int = 5, threshold: float = 0.8, id_col: str = "doc_id",
+                text_col: str = "text") -> DataFrame:
+    """Group documents whose shingle sets are at least ``threshold`` similar.
+
+    Returns one row per input row: the id, ``n_shingles``, ``component_id``
+    (smallest id reachable over links) and ``kept`` (it is that document).  A
+    text without words is linked with nothing.  Rows with a null id are
+    grouped like others under a null ``component_id`` of their own and kept;
+    rows that repeat an id are grouped by their own texts.  ``threshold`` counts in whole
+    hundredths.
+    """
+    return _grouped(docs, size, threshold, id_col, text_col).select(
+        F.col("id.id").alias(id_col), F.col("n").alias("n_shingles"), "component_id").withColumn(
         "kept", F.col(id_col).eqNullSafe(F.col("component_id")))
 
 
@@ -217,6 +229,7 @@ def drop_near_copies(docs: DataFrame, size: int = 5, threshold: float = 0.8, id_
                      text_col: str = "text") -> DataFrame:
     """Keep the document with the smallest id of each group of near copies,
     with all its columns.  Rows with a null id stay."""
-    dropped = staged(near_copies(docs, size, threshold, id_col, text_col).where("not kept")
-                     .select(F.col(id_col).alias("dropped")).distinct(), "dropped-copies")
-    return docs.join(dropped, docs[id_col] == dropped["dropped"], "left_anti")
+    dropped = staged(_grouped(docs, size, threshold, id_col, text_col).where("id.id != component_id")
+                     .select(F.col("id.id").alias("dropped"), "id.text_hash").distinct(), "dropped-copies")
+    return docs.join(dropped, (docs[id_col] == dropped["dropped"])
+                     & (F.xxhash64(docs[text_col]) == dropped["text_hash"]), "left_anti")

@@ -234,6 +234,16 @@ def test_near_copies(docs, texts, empty, monkeypatch, size, hundredths):
         assert {r.doc_id for r in drop_near_copies(docs).collect()} == set(group)
 
 
+def test_near_copies_of_texts_with_one_id(spark):
+    rng = random.Random(8)
+    one, two, other = (_prose(rng, 80) for _ in range(3))
+    rows = [(1, one), (2, two), (3, one + " end"), (3, two + " end"), (3, other), (4, other + " end")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted((r.doc_id, r.component_id) for r in near_copies(docs).collect()) == [
+        (1, 1), (2, 2), (3, 1), (3, 2), (3, 3), (4, 3)]
+    assert {tuple(r) for r in drop_near_copies(docs).collect()} == {rows[0], rows[1], rows[4]}
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 99)], "a long, b long")
     assert {tuple(r) for r in connected_components(links).collect()} == {
