@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from ..sources.tables import read_table
 from .decontamination import contaminated_documents
 from .exact_dedup import exact_copies
+from .fingerprints import fingerprinted_documents
+from .lexical_search import best_documents
+from .merkle import audited_documents
 from .near_dedup import near_copies
 from .packing import packed_sequences
 from .passages import repeated_passages
@@ -62,3 +65,18 @@ def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without repeated passages."""
     return repeated_passages(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents closest to every benchmark item."""
+    return best_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of all documents and of edited copies."""
+    return fingerprinted_documents(read_table(spark, data_dir, "documents"))
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hash trees over all documents, and an audit of a damaged copy."""
+    return audited_documents(read_table(spark, data_dir, "documents"))
