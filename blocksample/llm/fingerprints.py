@@ -15,6 +15,9 @@ need no further exchange.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -100,8 +103,21 @@ def _range_starts(ids: DataFrame, ranges: int) -> list[int]:
     return sorted(r["start"] for r in starts.collect())
 
 
-def _last_at_most(values: list, at: Column) -> Column:
-    return F.size(F.filter(F.array(*map(F.lit, values)), lambda v: v <= at)) - 1
+def _number_of_range(starts: list[int], id_col: Column) -> Column:
+    """How many of the sorted ``starts`` lie at or below the id, less one.
+
+    Two short counts replace one through all starts.
+    """
+    step = max(1, round(len(starts) ** 0.5))
+    parts = [starts[i:i + step] for i in range(0, len(starts), step)]
+
+    def at_most(values: list[Column]) -> Column:
+        return reduce(add, [F.when(v <= id_col, 1).otherwise(0) for v in values])
+
+    part = at_most([F.lit(p[0]) for p in parts]) - 1
+    inside = [F.get(F.array(*[F.lit(p[i] if i < len(p) else None).cast("long") for p in parts]), part)
+              for i in range(step)]
+    return part * step + at_most(inside) - 1
 
 
 def with_next_text(docs: DataFrame) -> DataFrame:
@@ -114,19 +130,14 @@ def with_next_text(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     starts = _range_starts(docs.select("id"),
                            RANGES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")))
-    step = max(1, round(len(starts) ** 0.5))
-    parts = [starts[i:i + step] for i in range(0, len(starts), step)] or [[LOWEST_ID]]
-    # Two short searches instead of one through all ranges.
-    coarse = docs.withColumn("part", _last_at_most([p[0] for p in parts], F.col("id")))
-    fine = F.get(F.array(*[F.array(*map(F.lit, p)) for p in parts]), F.col("part"))
-    placed = coarse.withColumn("starts", F.filter(fine, lambda s: s <= F.col("id"))).withColumn(
-        "range", F.col("part") * step + F.size("starts") - 1)
-    count = max(1, len(starts))
+    starts = starts or [LOWEST_ID]
+    placed = docs.withColumn("range", _number_of_range(starts, F.col("id")))
     home = F.struct(F.col("range"), F.lit(False).alias("guest"))
-    before = F.struct(F.pmod(F.col("range") - 1, F.lit(count)).alias("range"), F.lit(True).alias("guest"))
-    dealt = placed.select("id", "text", F.explode(F.when(
-        F.element_at("starts", -1) == F.col("id"), F.array(home, before)).otherwise(F.array(home))).alias("at")).select(
-        "id", "text", "at.*").repartitionById(count, "range")
+    before = F.struct(F.pmod(F.col("range") - 1, F.lit(len(starts))).alias("range"), F.lit(True).alias("guest"))
+    opens = F.get(F.array(*map(F.lit, starts)), F.col("range")) == F.col("id")
+    dealt = placed.select("id", "text", F.explode(
+        F.when(opens, F.array(home, before)).otherwise(F.array(home))).alias("at")).select(
+        "id", "text", "at.*").where("range is not null").repartitionById(len(starts), "range")
     order = Window.partitionBy("range").orderBy("guest", "id", F.xxhash64("text"))
     return dealt.select("range", "guest", "id", "text", F.row_number().over(order).alias("row"),
                         F.coalesce(F.lead("text").over(order), F.lit("")).alias("next_text"))
