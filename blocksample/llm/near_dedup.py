@@ -9,7 +9,8 @@ near the threshold or above are confirmed on their full sets.
 
 Documents with equal sets are one node throughout, named by the smallest id and
 a hash of its text, because an id can stand for several texts.  Groups of candidates are
-cut into blocks of bounded size and every pair of blocks is compared, so no
+cut into blocks of bounded size and every pair of blocks is compared; a Bloom
+filter of the candidates keeps all other texts from being shuffled.  So no
 task holds a large group and no link is lost; tasks return a spanning forest
 of links, never all pairs.
 """
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .components import connected_components
+from .exact_dedup import filter_bits, possible_repeat, repeated_bits
 from .storage import staged
 
 BANDS = 44
@@ -197,7 +199,12 @@ def _grouped(docs: DataFrame, size: int, threshold: float, id_col: str, text_col
               .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
               .select("node", "component", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")))
-    texts = rows.join(candidates.select("node"), F.col("id") == F.col("node"), "left_semi").dropDuplicates(["id"])
+    # Texts that can't be candidates stay where they are.
+    named = candidates.select(F.xxhash64("node").alias("hash"))
+    bits = filter_bits(named.count())
+    wanted = possible_repeat(named, bits, repeated_bits(named.unionByName(named), bits))
+    texts = (rows.where(wanted(F.xxhash64("id"))).join(candidates.select("node"), F.col("id") == F.col("node"), "left_semi")
+             .dropDuplicates(["id"]))
     keys = ["component", "i", "j"]
     links = staged(blocks.join(texts, blocks["node"] == texts["id"]).select(*keys, "node", "text")
                    .repartition(*keys).sortWithinPartitions(*keys)
