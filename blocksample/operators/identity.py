@@ -17,6 +17,7 @@ before each chunk is exploded, so a hot group is written by many tasks.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from functools import reduce
 from operator import and_
@@ -76,15 +77,29 @@ def with_occurrence(df: DataFrame, key_cols: Sequence[str], *,
     cols = df.columns
     if copies_share_key:
         return _number_copies(df, key_cols, chunk, max_repeated)
-    counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias(_COPIES))
-    sample = df.select(*key_cols).sample(fraction=hot_sample_fraction, seed=17)
-    counted = _number_contents(counted, key_cols, [c for c in cols if c not in key_cols],
+    once, shared = _split_by_key(df, key_cols, max_repeated)
+    if shared is None:
+        return once
+    # Numbers are grouped by their text, which tells 0.0 from -0.0.
+    floats = [f.name for f in df.schema if re.search("float|double", f.dataType.simpleString())]
+    exact = {f"_exact_{i}": F.col(c).cast("string") for i, c in enumerate(floats)}
+    counted = (shared.withColumns(exact).groupBy(*[c for c in cols if c not in floats], *exact)
+               .agg(F.count(F.lit(1)).alias(_COPIES), *[F.first(c).alias(c) for c in floats])
+               .select(*cols, *exact, _COPIES))
+    sample = shared.select(*key_cols).sample(fraction=hot_sample_fraction, seed=17)
+    counted = _number_contents(counted, key_cols, [c for c in (*cols, *exact) if c not in key_cols],
                                hot_contents, sample, hot_sample_fraction)
-    return _expand(counted, chunk)
+    numbered = _expand(counted.drop(*exact), chunk)
+    return once.unionByName(numbered) if once is not None else numbered
 
 
-def _number_copies(df: DataFrame, key_cols: Sequence[str], chunk: int, max_repeated: int) -> DataFrame:
-    """Number rows whose equal keys mean equal rows."""
+def _split_by_key(df: DataFrame, key_cols: Sequence[str],
+                  max_repeated: int) -> tuple[DataFrame | None, DataFrame | None]:
+    """Rows that are alone with their key, numbered 1, and all others.
+
+    Only keys are shuffled to find out.  Beyond ``max_repeated`` repeated keys
+    every row counts as one of the others.
+    """
     names = {c: f"_repeated_{i}" for i, c in enumerate(key_cols)}
     repeated = (df.groupBy(*key_cols).agg(F.count(F.lit(1)).alias(_COPIES)).where(F.col(_COPIES) > 1)
                 .select(*[F.col(c).alias(name) for c, name in names.items()])
@@ -92,12 +107,19 @@ def _number_copies(df: DataFrame, key_cols: Sequence[str], chunk: int, max_repea
     n_repeated = repeated.count()
     once = df.withColumn(OCC, F.lit(1).cast("long"))
     if not n_repeated:
+        return once, None
+    if n_repeated > max_repeated:
+        return None, df
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(name)) for c, name in names.items()])
+    return (once.join(F.broadcast(repeated), same, "left_anti"),
+            df.join(F.broadcast(repeated), same, "left_semi"))
+
+
+def _number_copies(df: DataFrame, key_cols: Sequence[str], chunk: int, max_repeated: int) -> DataFrame:
+    """Number rows whose equal keys mean equal rows."""
+    once, copies = _split_by_key(df, key_cols, max_repeated)
+    if copies is None:
         return once
-    copies = df
-    if n_repeated <= max_repeated:
-        same = reduce(and_, [F.col(c).eqNullSafe(F.col(name)) for c, name in names.items()])
-        once = once.join(F.broadcast(repeated), same, "left_anti")
-        copies = df.join(F.broadcast(repeated), same, "left_semi")
     # One row per key with its copy count; the other columns are taken from
     # the key's first row, so no value is normalised by being a grouping key.
     others = [c for c in df.columns if c not in key_cols]
@@ -106,7 +128,7 @@ def _number_copies(df: DataFrame, key_cols: Sequence[str], chunk: int, max_repea
                .select(*df.columns, _COPIES)
                .withColumn(_FIRST, F.lit(1).cast("long")))
     numbered = _expand(counted, chunk)
-    return once.unionByName(numbered) if n_repeated <= max_repeated else numbered
+    return once.unionByName(numbered) if once is not None else numbered
 
 
 def _number_contents(counted: DataFrame, key_cols: Sequence[str], others: Sequence[str],

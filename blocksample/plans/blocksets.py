@@ -23,8 +23,8 @@ from ..operators.joins import join_small
 from ..session import new_work_path
 from ..sources.blockstore import (add_write, read_batches, read_block_set, read_blocks, read_meta,
                                   write_block_set, write_meta)
+from ..sources.evolving import read_evolving
 from ..sources.tables import read_table
-from ..sources.text import decoded_path
 from .labelled import LABEL_FIRST_CSV, parse_lines
 from .records import KEY, RECORD_COLUMNS, SEED, records
 
@@ -68,17 +68,18 @@ def build_table_blocks(spark: SparkSession, input_path: str, root: str, key_cols
                        copies_share_key: bool = False) -> DataFrame:
     """Write any folder of Parquet files as K ordered random-sample blocks.
 
-    Each file is one batch, ranked by its path; K defaults to the number of
+    Files may differ in their columns, and folder names may hold some (see
+    :mod:`blocksample.sources.evolving`); all are kept.  Each file is one batch, ranked by its path; K defaults to the number of
     files.  Rows are kept as they are, repeated ones too, and rows that share
     a key are placed independently.  ``copies_share_key`` states that they
     are exact copies, which saves comparing whole rows.  Refuses an existing
     ``root``.  Returns the stored rows with ``batch_id`` and ``block_id``.
     """
-    rows = spark.read.option("recursiveFileLookup", "true").parquet(input_path)
+    landed = read_evolving(spark, input_path, file_col="_file")
+    rows = landed.drop("_file")
     taken = {BATCH_ID, BLOCK_ID} & set(rows.columns)
     if taken:
         raise ValueError(f"input has columns named {sorted(taken)}")
-    landed = rows.withColumn("_file", decoded_path(F.col("_metadata.file_path")))
     ranks = dense_ranks(landed, "_file", BATCH_ID).persist(StorageLevel.MEMORY_AND_DISK)
     k = k or ranks.count()
     # Null keys are placed like a key of their own.
