@@ -64,9 +64,32 @@ def revised(old: DataFrame, new: DataFrame) -> DataFrame:
     return deleted(old).unionByName(inserted(new))
 
 
-def _commit_file(spark: SparkSession, store: str, batch: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(f"{store}/commits/{urllib.parse.quote(batch, safe='')}")
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+def _publish(spark: SparkSession, store: str, batch: str, attempt: str) -> bool:
+    """Name the attempt that holds a batch; false if another one does already.
+
+    The name is written elsewhere and moved into place as a whole, so a crash
+    leaves the batch either committed or free to be tried again.
+    """
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    conf = spark._jsc.hadoopConfiguration()
+    written, path = hadoop.Path(f"{store}/attempts/{attempt}"), _commit_path(spark, store, batch)
+    files = path.getFileSystem(conf)
+    out = files.create(written, False)
+    out.write(attempt.encode())
+    out.close()
+    files.mkdirs(path.getParent())
+    never_replace = spark.sparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 0)
+    try:
+        hadoop.FileContext.getFileContext(files.getUri(), conf).rename(written, path, never_replace)
+    except Exception:
+        if files.exists(path):
+            return False
+        raise
+    return True
+
+
+def _commit_path(spark: SparkSession, store: str, batch: str):
+    return spark._jvm.org.apache.hadoop.fs.Path(f"{store}/commits/{urllib.parse.quote(batch, safe='')}")
 
 
 def commit_changes(changes: DataFrame, store: str, batch: str) -> bool:
@@ -76,20 +99,12 @@ def commit_changes(changes: DataFrame, store: str, batch: str) -> bool:
     many rows as it has keys.  Null keys form groups of their own.
     """
     spark = changes.sparkSession
-    files, path = _commit_file(spark, store, batch)
-    if files.exists(path):
+    path = _commit_path(spark, store, batch)
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
         return False
     attempt = uuid.uuid4().hex
     changes.groupBy(*KEYS).agg(*[F.sum(c).alias(c) for c in TOTALS]).write.parquet(f"{store}/changes/{attempt}")
-    try:
-        out = files.create(path, False)
-    except Exception:
-        if files.exists(path):
-            return False  # the same batch was committed meanwhile
-        raise
-    out.write(attempt.encode())
-    out.close()
-    return True
+    return _publish(spark, store, batch, attempt)
 
 
 def read_totals(spark: SparkSession, store: str) -> DataFrame:

@@ -41,8 +41,13 @@ MERGED = pa.schema([("url_key", pa.string()), ("captured", pa.string()), ("page_
 
 
 def url_key(url: str | None) -> str:
-    """Sortable key of a URL: reversed host, then path and query."""
-    parts = urlsplit(quote(url or "", safe=":/?#[]@!$&'()*+,;=%"))
+    """Sortable key of a URL: reversed host, then path and query.  What can't be
+    parsed is its own key."""
+    quoted = quote(url or "", safe=":/?#[]@!$&'()*+,;=%")
+    try:
+        parts = urlsplit(quoted)
+    except ValueError:
+        return quoted
     host = parts.netloc.rpartition("@")[2].partition(":")[0].lower().removeprefix("www.")
     return f"{','.join(reversed(host.split('.')))}){parts.path or '/'}{'?' * bool(parts.query)}{parts.query}"
 

@@ -3,6 +3,7 @@
 All texts are made up for the tests.
 """
 
+import base64
 import collections
 import hashlib
 import random
@@ -15,7 +16,7 @@ import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
-from blocksample.llm import near_dedup, packing, passages
+from blocksample.llm import near_dedup, packing, passages, token_totals
 from blocksample.llm.components import connected_components
 from blocksample.llm.decontamination import contaminated_documents
 from blocksample.llm.exact_dedup import drop_exact_copies, exact_copies
@@ -145,6 +146,22 @@ def test_token_totals(spark, tmp_path):
     assert {tuple(r) for r in read_totals(spark, store).collect()} == {("s", "en", "v1", 2, 22, 80), ("s", None, "v1", 1, 5, 9)}
 
 
+def test_token_totals_after_a_crash(spark, tmp_path, monkeypatch):
+    store = str(tmp_path / "totals")
+    rows = spark.createDataFrame([("s", "en", "v1", 10, 40)], "source string, lang string, tokenizer string, tokens long, bytes long")
+
+    def crash(*_):
+        raise RuntimeError("lost")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(token_totals, "_publish", crash)
+        with pytest.raises(RuntimeError):
+            commit_changes(inserted(rows), store, "one")
+    assert commit_changes(inserted(rows), store, "one")
+    assert not token_totals._publish(spark, store, "one", "later")  # a committed batch keeps its attempt
+    assert [tuple(r) for r in read_totals(spark, store).collect()] == [("s", "en", "v1", 1, 10, 40)]
+
+
 def _expected_totals(rows):
     """Totals per source and language: of all rows, and with each text counted once."""
     plain = Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json"))
@@ -305,7 +322,7 @@ def test_quality_on_held_out_documents(spark, empty):
 
 def test_archives(spark, tmp_path):
     pages = [(i, f"http://www.example.{'com' if i % 3 else 'org'}/p?q={i % 4} é", h) for i, h in enumerate(
-        [None, "", "<p>é</p>", "<p>é</p>", "x" * 200_000, "\r\n\r\n", "<p>é</p>", "a"])] + [(9, None, "a")]
+        [None, "", "<p>é</p>", "<p>é</p>", "x" * 200_000, "\r\n\r\n", "<p>é</p>", "a"])] + [(9, None, "a"), (10, "http://[bad/", "b")]
     table = spark.createDataFrame(pages, "page_id long, url string, html string").repartition(3)
     first = {}
     for i, _, h in sorted(pages, key=lambda p: p[0]):
@@ -316,6 +333,7 @@ def test_archives(spark, tmp_path):
         html = next(h or "" for i, _, h in pages if i == r.page_id)
         owner = first[html]
         assert r.payload_bytes == len(html.encode())
+        assert r.payload_digest == base64.b32encode(hashlib.sha1(html.encode()).digest()).decode()
         assert (r.record_type, r.refers_to) == (("response", None) if owner == r.page_id else ("revisit", owner))
     from pyspark.sql import functions as F
     index = merge_runs(write_archives(table, str(tmp_path / "w"), F.lit("2026-01-02 03:04:05"))).orderBy("part").collect()
