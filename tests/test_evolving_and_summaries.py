@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from blocksample.operators.blocks import assign_blocks
 from blocksample.plans import blocksets
-from blocksample.plans.records import record_block_positions, records
+from blocksample.plans.records import records
 from blocksample.plans.summaries import block_quantiles, summarize_blocks
 from blocksample.sources.blockstore import read_blocks
 from blocksample.sources.evolving import folder_type, read_evolving
@@ -76,21 +76,21 @@ def test_summaries_answer_for_any_blocks(spark, small, tmp_path):
 
 def test_streamed_positions_continue_after_a_restart(spark, small, tmp_path):
     table = records(spark, small)
+    # Every record twice: copies share a batch, but not their blocks.
+    table = table.unionByName(table).select("rec_id", "batch_file", "arrived_at")
     names = sorted(r[0] for r in table.select("batch_file").distinct().collect())
     root, landing, out, ckpt = (str(tmp_path / n) for n in ("set", "in", "out", "ckpt"))
     seen = {}
-    for i, part in enumerate((names[:2], names[2:5], names[5:])):
+    for i, part in enumerate((names[:2], names[2:5])):
         for name in part:
             table.where(F.col("batch_file") == name).coalesce(1).write.mode("append").parquet(landing)
-            if i != 1:  # one file a trigger; the second part comes as one trigger of several files
+            if i == 0:  # a trigger for every file at first, then one for several files
                 stream_blocks(spark, landing, root, f"{ckpt}-blocks", k=4, seed=3)
         stream_blocks(spark, landing, root, f"{ckpt}-blocks", k=4, seed=3)
         rows = stream_block_positions(spark, root, out, f"{ckpt}-positions").collect()
         now = {(r.block_id, r.pos): (r.rec_id, r.batch_id) for r in rows}
         assert len(now) == len(rows) and seen.items() <= now.items()
         seen = now
-        if i == 1:
-            break
     wanted = table.where(F.col("batch_file").isin(names[:5]))
     blocks = _rows(assign_blocks(wanted, 4, 3, ["rec_id"], copies_share_key=True).select("rec_id", "block_id"))
     assert _rows(spark.createDataFrame([(v[0], k[0]) for k, v in seen.items()], "rec_id long, block_id int")) == blocks
