@@ -40,50 +40,53 @@ from .suffixes import suffix_array
 WINDOW = 50
 GRAM = 20
 CHUNK_ROWS = 2_000
-BLOCK_BYTES = 500_000
+BLOCK_BYTES = 100_000  # of text hashed at a time, so that its arrays fit a core's cache
 SORT_BYTES = 250_000
 RANGE_BYTES = 4_000_000  # of text per range owner
 HASH_BYTES = 1_000_000  # of different segments behind one hash, before they are spread
 NO_ID = -(1 << 63)
 
-_BYTE_HASH = np.random.default_rng(20).integers(1, 1 << 63, 256, np.uint64) | np.uint64(1)
 _FACTOR = np.uint64(0xD6E8FEB86659FD93)
+_FACTORS = np.random.default_rng(20).integers(1, 1 << 63, 2, np.uint64) | np.uint64(1)
 
 
-def _power(n: int) -> np.uint64:
-    return np.uint64(pow(int(_FACTOR), n, 1 << 64))
+def _words(text: bytes) -> np.ndarray:
+    """The eight bytes from each position on, as a number."""
+    return np.ndarray((len(text) - 7,), "<u8", text, strides=(1,))
 
 
-def window_hashes(data: np.ndarray) -> np.ndarray:
+def window_hashes(text: bytes) -> np.ndarray:
     """For each 50-byte window, the smallest hash of the 20-byte strings in it,
     hashed once more because smallest values crowd near zero."""
-    step = {1: _BYTE_HASH[data]}
-    for n in (1, 2, 4, 8):
-        step[2 * n] = step[n][:-n] * _power(n) + step[n][n:]
-    gram = step[16][:-4] * _power(4) + step[4][16:]
-    gram = (gram ^ (gram >> np.uint64(31))) * _FACTOR
+    words, n = _words(text), len(text) - GRAM + 1
+    gram = words[:n] * _FACTOR
+    gram += words[8:8 + n] * _FACTORS[0]
+    gram += words[GRAM - 8:] * _FACTORS[1]
+    gram ^= gram >> np.uint64(31)
+    gram *= _FACTOR
     gram ^= gram >> np.uint64(29)
     low, width = gram, 1
     while 2 * width <= WINDOW - GRAM + 1:
         low, width = np.minimum(low[:-width], low[width:]), 2 * width
     rest = WINDOW - GRAM + 1 - width
     low = np.minimum(low[:len(low) - rest], low[rest:])
-    low = (low ^ (low >> np.uint64(32))) * _FACTOR
-    return low ^ (low >> np.uint64(32))
+    low ^= low >> np.uint64(32)
+    low *= _FACTOR
+    low ^= low >> np.uint64(32)
+    return low
 
 
-def whole_hashes(data: np.ndarray) -> np.ndarray:
-    """For each 50-byte window, a hash of all its bytes."""
-    step = {1: _BYTE_HASH[data]}
-    for n in (1, 2, 4, 8, 16):
-        step[2 * n] = step[n][:-n] * _power(n) + step[n][n:]
-    whole = (step[32][:-18] * _power(16) + step[16][32:-2]) * _power(2) + step[2][48:]
-    whole = (whole ^ (whole >> np.uint64(32))) * _FACTOR
-    return whole ^ (whole >> np.uint64(32))
+def whole_hashes(text: bytes, first: np.ndarray) -> np.ndarray:
+    """For the 50-byte windows at the given places, a hash of all their bytes."""
+    words, whole = _words(text), np.zeros(len(first), np.uint64)
+    for at in (*range(0, WINDOW - 8, 8), WINDOW - 8):
+        whole = (whole ^ words[first + at]) * _FACTOR
+        whole ^= whole >> np.uint64(32)
+    return whole
 
 
 def read_blocks(path: str) -> Iterator[tuple[list[int], list[bytes]]]:
-    """(ids, texts) of a chunk in blocks of about a megabyte, in file order."""
+    """(ids, texts) of a chunk in blocks of about ``BLOCK_BYTES``, in file order."""
     system, inner = open_path(path)
     with system.open_input_file(inner) as source:
         ids, texts, size = [], [], 0
@@ -107,17 +110,18 @@ def segments(texts: list[bytes]) -> tuple[bytes, np.ndarray, np.ndarray, np.ndar
     if len(joined) < WINDOW:
         nothing = np.empty(0, np.int64)
         return joined, nothing.astype(np.uint64), nothing, nothing, nothing
-    hashes = window_hashes(np.frombuffer(joined, np.uint8))
-    doc = np.repeat(np.arange(len(texts)), sizes)
-    inside = doc[:len(hashes)] == doc[WINDOW - 1:]
+    hashes = window_hashes(joined)
+    starts = np.cumsum(sizes) - sizes
     new = np.ones(len(hashes), bool)
-    new[1:] = (hashes[1:] != hashes[:-1]) | (doc[1:len(hashes)] != doc[:len(hashes) - 1])
-    first = np.flatnonzero(new & inside)
+    np.not_equal(hashes[1:], hashes[:-1], out=new[1:])
+    new[starts[starts < len(hashes)]] = True
+    first = np.flatnonzero(new)
+    doc = np.searchsorted(starts, first, "right") - 1
     # A run ends before the next one, or with the last window of its document.
-    last_inside = (np.cumsum(sizes) - WINDOW)[doc[first]]
-    following = np.append(np.flatnonzero(new), len(hashes))
-    end = following[np.searchsorted(following, first, "right")]
-    return joined, hashes[first], doc[first], first, np.minimum(end, last_inside + 1) - first
+    end = np.minimum(np.append(first[1:], len(hashes)), (starts + sizes - WINDOW + 1)[doc])
+    inside = end > first
+    first, doc = first[inside], doc[inside]
+    return joined, hashes[first], doc, first, end[inside] - first
 
 
 def _range_of(hashes: np.ndarray, ranges: int) -> np.ndarray:
@@ -131,8 +135,7 @@ def _chunk_hashes(path: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     for ids, texts in read_blocks(path):
         joined, h, d, first, count = segments(texts)
         if len(h):
-            whole = whole_hashes(np.frombuffer(joined, np.uint8))
-            marks.append(whole[first] * _FACTOR + whole[first + count - 1])
+            marks.append(whole_hashes(joined, first) * _FACTOR + whole_hashes(joined, first + count - 1))
             hashes.append(h)
             docs.append(d + before)
             sizes.append(count + WINDOW - 1)
@@ -169,7 +172,7 @@ def _shared_segments(path: str, shared: np.ndarray, spread: np.ndarray):
             turn = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
             h, d, first, count, wide = (np.repeat(x, times) for x in (h, d, first, count, wide))
             first = first + turn
-            h[wide] = whole_hashes(np.frombuffer(joined, np.uint8))[first[wide]]
+            h[wide] = whole_hashes(joined, first[wide])
             count[wide] = 1
         parts = [joined[a:b] for a, b in zip(first.tolist(), (first + count + WINDOW - 1).tolist())]
         yield ids, texts, h, d, first, count, parts
@@ -202,7 +205,7 @@ def _suffix_owners(parts: list[bytes], lowest: np.ndarray) -> list[np.ndarray]:
     place = np.arange(len(symbols)) - starts[part]
     order = suffix_array(symbols)
     order = order[place[order] + WINDOW < sizes[part[order]]]
-    words = np.ndarray((len(text) - 7,), "<u8", text, strides=(1,))
+    words = _words(text)
     new = np.zeros(len(order), bool)
     new[:1] = True
     for at in (*range(0, WINDOW - 8, 8), WINDOW - 8):
@@ -334,12 +337,13 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         runs = np.concatenate([np.frombuffer(a, np.int64).reshape(-1, 4) for a in answers["runs"]]
                               or [np.empty((0, 4), np.int64)])
         runs = runs[np.lexsort((runs[:, 1], runs[:, 0]))]
-        numbers, _, _ = _distinct_segments(path, *mine)
-        first_run = np.searchsorted(runs[:, 0], np.arange(len(numbers) + 1))
+        # Segments are numbered by first appearance, as when they were sent.
+        numbers: dict[bytes, int] = {}
+        first_run = np.searchsorted(runs[:, 0], np.arange(runs[-1, 0] + 2 if len(runs) else 1))
         rows = []
         for ids, texts, _, d, first, _, parts in _shared_segments(path, *mine):
             cover = np.zeros(sum(map(len, texts)) + 1, np.int64)
-            number = np.array([numbers[p] for p in parts], np.int64)
+            number = np.array([numbers.setdefault(p, len(numbers)) for p in parts], np.int64)
             count = (first_run[number + 1] - first_run[number]) if len(number) else number
             segment = np.repeat(np.arange(len(number)), count)
             run = runs[np.repeat(first_run[number] - np.cumsum(count) + count, count) + np.arange(len(segment))]
