@@ -1,6 +1,6 @@
 """Estimates of whole-table quantities from the rows of one block.
 
-Each function takes the rows of a single random-sample block (however they
+Each function takes the rows of one or a few random-sample blocks (however they
 were selected: filtered from a freshly blocked table, or read from a
 written block set with only that block's files opened) and K, the number
 of blocks, and returns estimates with their error bounds.
@@ -8,15 +8,18 @@ of blocks, and returns estimates with their error bounds.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.stats import Z_999, dkw_bound
 from . import features as feat
-from .distribution import quantiles_by_group
+from .distribution import cumulative_counts, quantiles_by_group
 
+# Two-sided normal quantile for 95% confidence.
+Z_95 = 1.96
 DEFAULT_QUANTILES = (0.01, 0.25, 0.5, 0.75, 0.99)
 
 
@@ -51,3 +54,44 @@ def feature_quantiles(block: DataFrame, probs: Sequence[float] = DEFAULT_QUANTIL
     vals = feat.feature_values(block, width)
     q = quantiles_by_group(vals, "value", "feature", probs)
     return q.select(F.col("feature").cast("int").alias("feature"), "q", "value")
+
+
+def median_gaps(sample: DataFrame, sampled_share: float, width: int = feat.WIDTH) -> DataFrame:
+    """Per feature, the median of signal rows less that of background rows, with a
+    95% interval for the same gap in the whole table.
+
+    ``sample`` holds the rows of random blocks that make up ``sampled_share`` of
+    the table.  The rank of the whole table's median among n sampled values
+    strays from n/2 by sqrt(n)/2, less where little is left unsampled, which
+    brackets each median by two sampled values.  The brackets of both medians
+    are combined as independent errors are: by their root sum of squares.  No
+    assumption is made on how values are distributed.
+
+    Rows with other labels or vectors of another width, and null or NaN values,
+    don't count.  A feature without values on one side has null estimates.
+    """
+    values = feat.feature_values(sample.where(F.col("label").isin(0.0, 1.0)), width, keep=["label"])
+    counts = values.groupBy("feature", "label", "value").agg(F.count(F.lit(1)).alias("_c"))
+    ranked = cumulative_counts(counts, "value", "_c", ["label"], ["feature"])
+    n = F.col("n_group")
+    half = F.lit(Z_95 / 2 * math.sqrt(1 - sampled_share)) / F.sqrt(n)
+
+    def value_at(label: float, share: Column) -> Column:
+        rank = F.greatest(F.lit(1), F.least(n, F.ceil(share * n)))
+        reached = (F.col("cum_group") >= rank) & (F.col("cum_group") - F.col("_c") < rank)
+        return F.max(F.when((F.col("label") == label) & reached, F.col("value")))
+
+    medians = ranked.groupBy("feature").agg(*[c for side, label in (("s", 1.0), ("b", 0.0)) for c in (
+        F.max(F.when(F.col("label") == label, n)).alias(f"{side}_n"),
+        value_at(label, 0.5 - half).alias(f"{side}_low"), value_at(label, F.lit(0.5)).alias(f"{side}_mid"),
+        value_at(label, 0.5 + half).alias(f"{side}_high"))])
+    gap = F.col("s_mid") - F.col("b_mid")
+    down = F.hypot(F.col("s_mid") - F.col("s_low"), F.col("b_high") - F.col("b_mid"))
+    up = F.hypot(F.col("s_high") - F.col("s_mid"), F.col("b_mid") - F.col("b_low"))
+    known = gap.isNotNull()  # greatest and least would skip a null
+    features = sample.sparkSession.range(width).select(F.col("id").cast("int").alias("feature"))
+    return features.join(F.broadcast(medians), "feature", "left").select(
+        "feature", F.coalesce("s_n", F.lit(0)).cast("long").alias("n_signal"),
+        F.coalesce("b_n", F.lit(0)).cast("long").alias("n_background"), gap.alias("estimate"),
+        F.when(known, F.greatest(gap - down, F.col("s_low") - F.col("b_high"))).alias("low"),
+        F.when(known, F.least(gap + up, F.col("s_high") - F.col("b_low"))).alias("high"))

@@ -11,7 +11,9 @@ is handled without any join.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +24,13 @@ from .joins import join_small
 TX_KEY = ["src_file", "line_no"]
 
 
+def support_threshold(n: int, min_share: float) -> float:
+    """Minimum support for MLlib's miners that keeps what at least ceil(share * n)
+    of n rows hold.  It lies half a row below that, so rounding cannot move it."""
+    n = max(1, n)
+    return (max(1, math.ceil(Fraction(str(min_share)) * n)) - 0.5) / n
+
+
 def parse_baskets(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """(src_file, line_no, valid, items): items are the distinct integers of a
     valid line in first-appearance order, null for an invalid line.

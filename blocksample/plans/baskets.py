@@ -9,9 +9,7 @@ or with repeats) share one count, so no set is counted twice.
 from __future__ import annotations
 
 import logging
-import math
 from decimal import Decimal
-from fractions import Fraction
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +18,7 @@ from pyspark.sql import functions as F
 from ..functions.hashing import pick_ids
 from ..operators.blocks import BLOCK_ID, assign_blocks
 from ..operators.itemsets import (containment_pairs, distinct_sets, format_itemset,
-                                  parse_baskets, set_support, transactions)
+                                  parse_baskets, set_support, support_threshold, transactions)
 from ..session import work_dir
 from ..sources.tables import read_table
 
@@ -111,10 +109,8 @@ def frequent_itemsets_of(tx: DataFrame, min_share: float) -> DataFrame:
     """(items ascending, size, support) of every itemset held by at least
     ceil(min_share * baskets) baskets, mined with MLlib's distributed
     FP-growth."""
-    n = max(1, tx.count())
-    least = max(1, math.ceil(Fraction(str(min_share)) * n))
-    # Half a basket below the limit, so that rounding cannot move it.
-    model = FPGrowth(itemsCol="items", minSupport=(least - 0.5) / n, minConfidence=1.0).fit(tx)
+    threshold = support_threshold(tx.count(), min_share)
+    model = FPGrowth(itemsCol="items", minSupport=threshold, minConfidence=1.0).fit(tx)
     fi = model.freqItemsets
     return fi.select(F.array_sort("items").alias("items"),
                      F.size("items").cast("int").alias("size"),

@@ -18,6 +18,7 @@ from ..operators.batches import BATCH_ID, batch_ranks, tag_batches
 from ..operators.blocks import (BLOCK_ID, assign_blocks, batch_block_balance,
                                 block_positions, block_size_uniformity, block_summary)
 from ..operators.distribution import cdf_gaps, successive_gaps
+from ..operators.joint import joint_distances
 from ..operators.sampling import sample_blocks, train_test_split
 from ..sources.blockstore import read_blocks, read_meta
 from ..sources.tables import read_table
@@ -242,6 +243,14 @@ def approx_feature_quantiles(spark, data_dir, k: int = 100, seed: int = SEED,
     return est.feature_quantiles(block, probs)
 
 
+def estimate_median_gaps(spark, data_dir, k: int = 100, seed: int = SEED, m: int = 10,
+                         pick_seed: int = SEED) -> DataFrame:
+    """How far each feature's median differs between signal and background,
+    estimated from m random blocks with a 95% interval."""
+    df = with_blocks(records(spark, data_dir).select("rec_id", "label", "features"), k, seed)
+    return est.median_gaps(sample_blocks(df, k, m, pick_seed), m / k)
+
+
 # -- the same estimates from a written block set (only one block is read) ----------
 
 def _stored_block(spark, root: str, pick_seed: int):
@@ -326,6 +335,13 @@ def block_representativeness(spark, data_dir, k: int = K, seed: int = SEED) -> D
                  F.count_if(F.col("gap") <= dkw_bound("n")).cast("int").alias("n_within")))
 
 
+def block_joint_distance(spark, data_dir, k: int = K, seed: int = SEED) -> DataFrame:
+    """Per block, how far the relations between all features and the label
+    stray from the whole table's."""
+    df = with_blocks(records(spark, data_dir).select("rec_id", "label", "features"), k, seed)
+    return joint_distances(df.where(feat.usable()), feat.WIDTH)
+
+
 def block_ensemble_mean(spark, data_dir, k: int = 100, seed: int = SEED, pick_seed: int = SEED,
                         i: int = 0, m_max: int = 10) -> DataFrame:
     """Mean of feature i estimated by averaging the means of the first m

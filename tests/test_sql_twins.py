@@ -49,6 +49,7 @@ CASES = [
     (baskets.estimate_itemset_support_from_block, "candidate_support_scaled_from_one_basket_block_k10"),
     (baskets.order_part_baskets_support, "order_part_basket_support"),
     (records.block_representativeness, "feature_distance_per_block_k10"),
+    (records.block_joint_distance, "joint_distance_per_block_k10"),
     (records.block_ensemble_mean, "first_feature_mean_from_growing_block_ensembles"),
 ]
 
