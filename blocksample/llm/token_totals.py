@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..session import new_work_path
+from ..sources.blockstore import path_exists
 from ..sources.tables import read_table
 from .exact_dedup import exact_copies
 from .storage import staged
@@ -29,6 +30,7 @@ from .tokens import encoder, tokenizer_path
 
 KEYS = ["source", "lang", "tokenizer"]
 TOTALS = ["documents", "tokens", "bytes"]
+CHANGES = ", ".join([*[f"{c} string" for c in KEYS], *[f"{c} long" for c in TOTALS]])
 
 
 def count_tokens(docs: DataFrame, tokenizer: str, text_col: str = "text") -> DataFrame:
@@ -92,28 +94,41 @@ def _commit_path(spark: SparkSession, store: str, batch: str):
     return spark._jvm.org.apache.hadoop.fs.Path(f"{store}/commits/{urllib.parse.quote(batch, safe='')}")
 
 
-def commit_changes(changes: DataFrame, store: str, batch: str) -> bool:
+def is_committed(spark: SparkSession, store: str, batch: str) -> bool:
+    path = _commit_path(spark, store, batch)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
+
+
+def commit_changes(changes: DataFrame, store: str, batch: str, attempt: str | None = None) -> bool:
     """Add one batch of signed changes to the store; false if it was there.
 
     Changes are summed per key before they are written, so a batch takes as
-    many rows as it has keys.  Null keys form groups of their own.
+    many rows as it has keys.  Null keys form groups of their own.  ``attempt``
+    names the attempt, where more is stored under its name.
     """
     spark = changes.sparkSession
-    path = _commit_path(spark, store, batch)
-    if path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
+    if is_committed(spark, store, batch):
         return False
-    attempt = uuid.uuid4().hex
+    attempt = attempt or uuid.uuid4().hex
     changes.groupBy(*KEYS).agg(*[F.sum(c).alias(c) for c in TOTALS]).write.parquet(f"{store}/changes/{attempt}")
     return _publish(spark, store, batch, attempt)
 
 
+def committed_attempts(spark: SparkSession, store: str) -> list[str]:
+    """Names of the attempts that hold the committed batches."""
+    if not path_exists(spark, f"{store}/commits"):
+        return []
+    return [r[0] for r in spark.read.text(f"{store}/commits").collect()]
+
+
 def read_totals(spark: SparkSession, store: str) -> DataFrame:
     """Current totals per source, language and tokenizer version.
 
     Keys whose documents are all gone are left out.
     """
-    attempts = [r[0] for r in spark.read.text(f"{store}/commits").collect()]
-    changes = spark.read.parquet(*[f"{store}/changes/{a}" for a in attempts])
+    attempts = committed_attempts(spark, store)
+    changes = spark.read.schema(CHANGES).parquet(*[f"{store}/changes/{a}" for a in attempts]) if attempts \
+        else spark.createDataFrame([], CHANGES)
     return (changes.groupBy(*KEYS).agg(*[F.sum(c).alias(c) for c in TOTALS])
             .where("documents != 0 or tokens != 0 or bytes != 0"))
 
