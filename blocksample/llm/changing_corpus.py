@@ -14,14 +14,13 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import new_work_path
 from ..sources.tables import read_table
 from .storage import staged
-from .token_totals import (KEYS, commit_changes, committed_attempts, deleted, inserted, is_committed,
-                           read_totals)
+from .token_totals import KEYS, TOTALS, commit_attempt, committed_attempts, is_committed, read_totals
 
 # Ways to count a text: UTF-8 bytes, code points, and runs without white space.
 TOKENIZERS = ["bytes", "characters", "words"]
@@ -40,48 +39,71 @@ SELECT source, lang, tokenizer, count(*) AS documents, sum(tokens)::BIGINT AS to
 """
 
 
-def newest_states(changes: DataFrame) -> DataFrame:
+def newest_states(changes: DataFrame, *within: str) -> DataFrame:
     """Per document, what its newest change says: ``now`` with its version, whether
-    it stands, its keys and its counts.  A null text counts as empty."""
+    it stands, its keys and its counts.  A null text counts as empty.  Columns
+    ``within`` keep groups of changes apart."""
     text = F.coalesce("text", F.lit(""))
     now = F.struct("version", (F.col("op") != "delete").alias("stands"), "source", "lang",
                    F.octet_length(text).cast("long").alias("bytes"), F.length(text).cast("long").alias("characters"),
                    F.regexp_count(text, F.lit(WORD)).cast("long").alias("words"))
-    return changes.select("doc_id", now.alias("now")).groupBy("doc_id").agg(F.max("now").alias("now"))
+    return changes.select(*within, "doc_id", now.alias("now")).groupBy(*within, "doc_id").agg(F.max("now").alias("now"))
 
 
-def _counts(states: DataFrame, state: str) -> DataFrame:
-    """One row per standing document and tokenizer."""
-    return (states.where(f"{state}.stands").select(f"{state}.*")
-            .select("source", "lang", "bytes", F.explode(F.array(*[
-                F.struct(F.lit(t).alias("tokenizer"), F.col(t).alias("tokens")) for t in TOKENIZERS])).alias("count"))
-            .select("source", "lang", "bytes", "count.*"))
+def _counts(states: DataFrame, state: str, sign: int) -> DataFrame:
+    """One signed change of totals per batch, standing document and tokenizer."""
+    counts = F.explode(F.array(*[F.struct(F.lit(t).alias("tokenizer"), F.col(t).alias("tokens")) for t in TOKENIZERS]))
+    return (states.where(f"{state}.stands").select("place", f"{state}.*")
+            .select("place", "source", "lang", "bytes", counts.alias("count"))
+            .select("place", "source", "lang", "count.tokenizer", F.lit(sign).cast("long").alias("documents"),
+                    (F.col("count.tokens") * sign).alias("tokens"), (F.col("bytes") * sign).alias("bytes")))
 
 
-def apply_changes(changes: DataFrame, store: str, batch: str) -> bool:
-    """Bring the store's totals up to date with one batch of document changes
-    (doc_id, version, op, source, lang, text); false if it was applied before.
+def apply_batches(changes: DataFrame, store: str, batches: list[str]) -> list[str]:
+    """Bring the store's totals up to date with batches of document changes
+    (batch_file, doc_id, version, op, source, lang, text), one after another in
+    the given order; returns those that were not applied before.
 
-    Earlier batches are read without texts, and only for documents that this one
-    changes is anything moved.
+    One pass over the changes works out what each batch newly says, given the
+    stored batches and those before it.  Then the batches are committed in turn,
+    so the totals are current after each, and a crash between two loses none.
+    Stored batches are read once, without texts.
     """
     spark = changes.sparkSession
-    if is_committed(spark, store, batch):
-        return False
+    missing = [b for b in batches if not is_committed(spark, store, b)]
+    if not missing:
+        return []
+    places = spark.createDataFrame(list(enumerate(missing)), "place int, batch_file string")
+    states = newest_states(changes.join(F.broadcast(places), "batch_file"), "place")
     attempts = committed_attempts(spark, store)
-    new = staged(newest_states(changes), "changed-documents").alias("new")
     if attempts:
-        known = spark.read.schema(new.schema).parquet(*[f"{store}/documents/{a}" for a in attempts]).alias("known")
-        same = F.col("known.doc_id").eqNullSafe(F.col("new.doc_id"))
-        before = (known.join(new, same, "left_semi").groupBy("doc_id").agg(F.max("now").alias("before"))).alias("old")
-        news = (new.join(before, F.col("old.doc_id").eqNullSafe(F.col("new.doc_id")), "left")
-                .where("before is null or now.version > before.version").select("new.doc_id", "now", "before"))
-    else:
-        news = new.withColumn("before", F.lit(None).cast(new.schema["now"].dataType))
+        states = staged(states, "changed-documents")
+        new = states.select("doc_id").distinct().alias("new")
+        known = spark.read.schema(states.drop("place").schema).parquet(*[f"{store}/documents/{a}" for a in attempts])
+        known = (known.alias("known").join(new, F.col("known.doc_id").eqNullSafe(F.col("new.doc_id")), "left_semi")
+                 .groupBy("doc_id").agg(F.max("now").alias("now")))
+        states = states.unionByName(known.withColumn("place", F.lit(-1)))
+    # Of changes with one version the first to arrive stands.
+    earlier = Window.partitionBy("doc_id").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.max(F.struct("now.version", -F.col("place"), "now")).over(earlier)["now"]
+    news = (states.withColumn("before", before)
+            .where("place >= 0 and (before is null or now.version > before.version)"))
     attempt = uuid.uuid4().hex
-    news.write.parquet(f"{store}/documents/{attempt}")
+    _write_by_place(news, f"{store}/documents/{attempt}")
     news = spark.read.schema(news.schema).parquet(f"{store}/documents/{attempt}")
-    return commit_changes(deleted(_counts(news, "before")).unionByName(inserted(_counts(news, "now"))), store, batch, attempt)
+    totals = (_counts(news, "before", -1).unionByName(_counts(news, "now", 1))
+              .groupBy("place", *KEYS).agg(*[F.sum(c).alias(c) for c in TOTALS]))
+    _write_by_place(totals, f"{store}/changes/{attempt}")
+    return [b for place, b in enumerate(missing) if commit_attempt(spark, store, b, f"{attempt}/place={place}")]
+
+
+def _write_by_place(rows: DataFrame, path: str) -> None:
+    rows.repartition("place").write.partitionBy("place").parquet(path)
+
+
+def apply_changes(changes: DataFrame, store: str, batch: str) -> bool:
+    """Apply one batch of document changes; false if it was applied before."""
+    return bool(apply_batches(changes.withColumn("batch_file", F.lit(batch)), store, [batch]))
 
 
 def changed_corpus_totals(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
@@ -93,6 +115,5 @@ def changed_corpus_totals(spark: SparkSession, data_dir: str, store: str | None
     """
     store = store or new_work_path(spark, "corpus-totals")
     changes = read_table(spark, data_dir, "document_changes")
-    for (batch,) in sorted(changes.select("batch_file").distinct().collect()):
-        apply_changes(changes.where(F.col("batch_file") == batch), store, batch)
+    apply_batches(changes, store, [b for (b,) in sorted(changes.select("batch_file").distinct().collect())])
     return read_totals(spark, store).select(*KEYS, "documents", "tokens")

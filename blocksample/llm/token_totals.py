@@ -99,17 +99,25 @@ def is_committed(spark: SparkSession, store: str, batch: str) -> bool:
     return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
 
 
-def commit_changes(changes: DataFrame, store: str, batch: str, attempt: str | None = None) -> bool:
+def commit_attempt(spark: SparkSession, store: str, batch: str, attempt: str) -> bool:
+    """Commit a batch whose changes are written under ``attempt``; false if it
+    was there.  A batch that changes nothing may have no files."""
+    for table in ("changes", "documents"):
+        path = spark._jvm.org.apache.hadoop.fs.Path(f"{store}/{table}/{attempt}")
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(path)
+    return _publish(spark, store, batch, attempt)
+
+
+def commit_changes(changes: DataFrame, store: str, batch: str) -> bool:
     """Add one batch of signed changes to the store; false if it was there.
 
     Changes are summed per key before they are written, so a batch takes as
-    many rows as it has keys.  Null keys form groups of their own.  ``attempt``
-    names the attempt, where more is stored under its name.
+    many rows as it has keys.  Null keys form groups of their own.
     """
     spark = changes.sparkSession
     if is_committed(spark, store, batch):
         return False
-    attempt = attempt or uuid.uuid4().hex
+    attempt = uuid.uuid4().hex
     changes.groupBy(*KEYS).agg(*[F.sum(c).alias(c) for c in TOTALS]).write.parquet(f"{store}/changes/{attempt}")
     return _publish(spark, store, batch, attempt)
 

@@ -89,3 +89,34 @@ def test_no_changes(spark, tmp_path):
     spark.createDataFrame([], SCHEMA + ", batch_file string").write.parquet(str(tmp_path / "document_changes.parquet"))
     assert changed_corpus_totals(spark, str(tmp_path)).count() == 0
     assert changing_corpus.TOKENIZERS == ["bytes", "characters", "words"]
+
+
+def test_many_batches_take_no_more_jobs_than_few(spark, tmp_path):
+    jobs = []
+    for n in (2, 8):
+        rows = [(*change, f"batch {i % n}") for i, change in enumerate(CHANGES)]
+        data = str(tmp_path / str(n))
+        spark.createDataFrame(rows, SCHEMA + ", batch_file string").coalesce(1).write.parquet(f"{data}/document_changes.parquet")
+        spark.sparkContext.setJobGroup(data, "totals")
+        totals = changed_corpus_totals(spark, data, f"{data}/store")
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(data)))
+        assert _rows(totals.collect()) == _fresh(CHANGES)
+    assert jobs[1] == jobs[0]
+
+
+def test_a_crash_between_two_commits_keeps_the_first_batch(spark, tmp_path, monkeypatch):
+    store, publish = str(tmp_path / "store"), token_totals._publish
+    rows = spark.createDataFrame([(*c, "a" if i < 5 else "b") for i, c in enumerate(CHANGES)], SCHEMA + ", batch_file string")
+
+    def crash(spark, store, batch, attempt):
+        if batch == "b":
+            raise OSError("lost")
+        return publish(spark, store, batch, attempt)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(token_totals, "_publish", crash)
+        with pytest.raises(OSError):
+            changing_corpus.apply_batches(rows, store, ["a", "b"])
+    assert _stored(spark, store) == _fresh(CHANGES[:5])
+    assert changing_corpus.apply_batches(rows, store, ["a", "b"]) == ["b"]
+    assert _stored(spark, store) == _fresh(CHANGES)
