@@ -82,3 +82,13 @@ def test_copies_of_one_record_over_three_triggers(spark, small):
     many = one.unionByName(one).unionByName(one).select("rec_id")
     assert (sorted(out.select("rec_id", "block_id").collect())
             == sorted(with_blocks(many, 4, 1).collect()))
+
+
+def test_a_stream_leaves_no_cached_tables(spark, small):
+    work = tempfile.mkdtemp(prefix="cached-")
+    rows = records(spark, small)
+    for part in _quarters(rows)[:2]:
+        part.unionByName(part.limit(3)).coalesce(1).write.mode("append").parquet(f"{work}/landing")
+    cached = set(spark.sparkContext._jsc.getPersistentRDDs().keySet())
+    sblocks.stream_blocks(spark, f"{work}/landing", f"{work}/set", f"{work}/ckpt", k=4, seed=1, max_files_per_trigger=1)
+    assert set(spark.sparkContext._jsc.getPersistentRDDs().keySet()) <= cached
