@@ -9,6 +9,7 @@ from blocksample.plans import blocksets
 from blocksample.plans.records import records, with_blocks
 from blocksample.sources.blockstore import read_block_set
 from blocksample.streaming import blocks as sblocks
+from blocksample.streaming.sinks import micro_batch
 
 
 def _quarters(rows):
@@ -92,3 +93,11 @@ def test_a_stream_leaves_no_cached_tables(spark, small):
     cached = set(spark.sparkContext._jsc.getPersistentRDDs().keySet())
     sblocks.stream_blocks(spark, f"{work}/landing", f"{work}/set", f"{work}/ckpt", k=4, seed=1, max_files_per_trigger=1)
     assert set(spark.sparkContext._jsc.getPersistentRDDs().keySet()) <= cached
+
+
+def test_a_small_micro_batch_is_shuffled_into_few_tasks(spark):
+    rows, name = spark.range(10).repartition(3), "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    with micro_batch(rows) as held:
+        assert spark.conf.get(name) == "3" and held.count() == 10
+    assert spark.conf.get(name) == before
