@@ -97,3 +97,13 @@ def test_streamed_positions_continue_after_a_restart(spark, small, tmp_path):
     for block in range(4):
         order = [seen[block, p + 1][1] for p in range(sum(b == block for b, _ in seen))]
         assert order == sorted(order)
+
+
+def test_numbering_positions_leaves_no_cached_tables(spark, small, tmp_path):
+    landing, root, out, ckpt = (str(tmp_path / n) for n in ("in", "set", "out", "ckpt"))
+    table = records(spark, small)
+    table.unionByName(table).coalesce(1).write.parquet(landing)
+    stream_blocks(spark, landing, root, f"{ckpt}-blocks", k=4, seed=3)
+    cached = set(spark.sparkContext._jsc.getPersistentRDDs().keySet())
+    stream_block_positions(spark, root, out, f"{ckpt}-positions")
+    assert set(spark.sparkContext._jsc.getPersistentRDDs().keySet()) <= cached
