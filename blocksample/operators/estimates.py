@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions.stats import Z_999, dkw_bound
 from . import features as feat
-from .distribution import cumulative_counts, quantiles_by_group
+from .distribution import cumulative_values, quantiles_by_group
 
 # Two-sided normal quantile for 95% confidence.
 Z_95 = 1.96
@@ -71,8 +71,7 @@ def median_gaps(sample: DataFrame, sampled_share: float, width: int = feat.WIDTH
     don't count.  A feature without values on one side has null estimates.
     """
     values = feat.feature_values(sample.where(F.col("label").isin(0.0, 1.0)), width, keep=["label"])
-    counts = values.groupBy("feature", "label", "value").agg(F.count(F.lit(1)).alias("_c"))
-    ranked = cumulative_counts(counts, "value", "_c", ["label"], ["feature"])
+    ranked = cumulative_values(values, "value", ["label"], ["feature"])
     n = F.col("n_group")
     half = F.lit(Z_95 / 2 * math.sqrt(1 - sampled_share)) / F.sqrt(n)
 
