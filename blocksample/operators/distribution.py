@@ -14,7 +14,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
@@ -256,22 +256,26 @@ def successive_gaps(values: DataFrame, value_col: str, group_col: str,
     """
     within = list(within)
     in_order = Window.partitionBy(*within).orderBy(group_col)
-    neighbours = (values.select(*within, group_col).distinct()
-                  .withColumn("_own", F.when(F.lag(group_col).over(in_order).isNotNull(), F.col(group_col)))
-                  .withColumn("_next", F.lead(group_col).over(in_order)))
-    counts = values.groupBy(*within, value_col, group_col).agg(F.count(F.lit(1)).alias("_c"))
-    sides = (counts.join(neighbours, [*within, group_col])
-             .select(*within, value_col, "_c", F.explode(F.array(
-                 F.struct(F.col("_own").alias("to"), F.lit(True).alias("own")),
-                 F.struct(F.col("_next").alias("to"), F.lit(False).alias("own")))).alias("_side"))
-             .select(*within, value_col, "_c", F.col("_side.to").alias(group_col), F.col("_side.own").alias("_own"))
+    sizes, n_values = _group_sizes(values, group_col, within)
+
+    def side(to: Column, own: bool, other: Column) -> Column:
+        return F.struct(to.alias("to"), F.lit(own).alias("own"), F.col("n_group"),
+                        (F.col("n_group") + other).alias("n_all"))
+
+    last, following = F.lag("n_group").over(in_order), F.lead("n_group").over(in_order)
+    neighbours = sizes.select(*within, group_col, F.array(
+        side(F.when(last.isNotNull(), F.col(group_col)), True, last),
+        side(F.lead(group_col).over(in_order), False, following)).alias("_sides"))
+    sides = (join_small(values, neighbours, [*within, group_col])
+             .select(*within, value_col, F.explode("_sides").alias("_side"))
+             .select(*within, value_col, F.col("_side.to").alias(group_col), F.col("_side.own").alias("_own"),
+                     "_side.n_group", "_side.n_all")
              .where(F.col(group_col).isNotNull()))
-    cum = cumulative_counts(sides, value_col, "_c", ["_own"], [*within, group_col])
-    gap = F.abs(F.col("cum_group") / F.col("n_group")
-                - (F.col("cum_all") - F.col("cum_group")) / (F.col("n_all") - F.col("n_group")))
-    return cum.groupBy(*within, group_col).agg(
-        F.max(F.when(F.col("_own"), F.col("n_group"))).alias("n"),
-        F.max(F.when(~F.col("_own"), F.col("n_group"))).alias("n_before"), F.max(gap).alias("gap"))
+    points = _gap_points(sides, value_col, "_own", [*within, group_col], 2 * n_values).where("_own")
+    n_before = F.col("n_all") - F.col("n_group")
+    gap = F.abs(F.col("cum_group") / F.col("n_group") - (F.col("cum_all") - F.col("cum_group")) / n_before)
+    return (points.groupBy(*within, group_col, F.col("n_group").alias("n"), n_before.alias("n_before"))
+            .agg(F.max(gap).alias("gap")))
 
 
 def quantiles_by_group(values: DataFrame, value_col: str, group_col: str,

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from blocksample.operators import distribution
-from blocksample.operators.distribution import cdf_gaps
+from blocksample.operators.distribution import cdf_gaps, successive_gaps
 
 
 def _largest_gap(a, b):
@@ -40,3 +40,13 @@ def test_gaps_from_the_whole_over_many_tasks(spread_values):
             for k, part in pdf.groupby(["f", "g"])}
     assert got.keys() == want.keys()
     assert all(got[k] == pytest.approx(want[k], abs=1e-12) for k in want)
+
+
+def test_gaps_between_successive_groups_over_many_tasks(spread_values):
+    pdf, df = spread_values
+    got = {(r.f, r.g): (r.n, r.n_before, r.gap) for r in successive_gaps(df, "v", "g", ["f"]).collect()}
+    sides = {k: part.v.to_numpy() for k, part in pdf.groupby(["f", "g"])}
+    want = {(f, g): (len(v), len(sides[f, g - 1]), _largest_gap(v, sides[f, g - 1]))
+            for (f, g), v in sides.items() if g}
+    assert got.keys() == want.keys()
+    assert all(got[k] == pytest.approx(want[k], abs=1e-12) for k in want)
