@@ -5,10 +5,13 @@ its space-separated pieces in a row.  The encoder remembers the ids of pieces
 it has seen and sends only new ones to the ``tokenizers`` library, many at a
 time with a special token between them.  Texts in which white space meets
 white space are encoded whole, because there the pieces are not independent.
+Where the tokenizer drops all white space, texts are cut at line breaks and tabs
+too, and runs of white space need no care.
 """
 
 from __future__ import annotations
 
+import json
 import os
 from functools import lru_cache
 
@@ -17,6 +20,20 @@ from tokenizers import Tokenizer
 
 MEMO_PIECES = 1_000_000
 BLOCK_CHARS = 500_000
+# Splits a text into words, digits and signs, and drops the white space between.
+SPACELESS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+
+
+def _drops_spaces(tokenizer: Tokenizer) -> bool:
+    """Whether white space separates tokens but never is part of one."""
+    steps = json.loads(tokenizer.to_str())
+    normal, split = ((step or {}).get(name, [step or {}]) for step, name in (
+        (steps["normalizer"], "normalizers"), (steps["pre_tokenizer"], "pretokenizers")))
+    return (all(n.get("type") in (None, "NFC", "Lowercase") or n.get("pattern") == {"Regex": r"\s+"}
+                and n.get("content") == " " for n in normal)
+            and split[0].get("pattern") == {"Regex": SPACELESS}
+            and split[0]["behavior"] == "Removed" and split[0]["invert"]
+            and all(not s.get("add_prefix_space") for s in split))
 
 
 class PieceEncoder:
@@ -28,6 +45,7 @@ class PieceEncoder:
         special = {t.content: i for i, t in self._tokenizer.get_added_tokens_decoder().items()
                    if t.special}
         self._mark, self._mark_id = max(special.items(), key=lambda item: item[1], default=("", -1))
+        self._spaceless = _drops_spaces(self._tokenizer)
         self._inner: dict[str, bytes] = {}
         self._first: dict[str, bytes] = {}
 
@@ -59,7 +77,15 @@ class PieceEncoder:
             return memo
         return {p: found[p] if p in found else memo[p] for p in pieces}
 
+    def _words(self, texts: list[str]) -> list[bytes]:
+        """Ids of texts whose white space holds no tokens."""
+        split = [t.replace("\n", " ").replace("\t", " ").split(" ") for t in texts]
+        table = self._learn(self._inner, set().union(*split), "")
+        return [b"".join(map(table.__getitem__, words)) for words in split]
+
     def _block(self, texts: list[str]) -> list[bytes]:
+        if self._spaceless:
+            return self._words(texts)
         split = [t.split(" ") for t in texts]
         inner: set[str] = set()
         for pieces in split:
