@@ -38,9 +38,11 @@ def record_sides(spark: SparkSession, data_dir: str, k: int, seed: int) -> tuple
 
 
 def _compare(spark, train, test, k, pick_seed, algorithms, seed):
-    block = train.where(F.col(BLOCK_ID) == pick_ids(k, 1, pick_seed)[0])
-    scores = M.compare_whole_vs_block(M.to_ml(train), M.to_ml(block), M.to_ml(test),
-                                      algorithms, seed)
+    # The block is cut from the training rows as they are kept for fitting, so
+    # rows are numbered and dealt to blocks once.
+    whole = M.to_ml(train, keep=(BLOCK_ID,))
+    block = whole.where(F.col(BLOCK_ID) == pick_ids(k, 1, pick_seed)[0])
+    scores = M.compare_whole_vs_block(whole, block, M.to_ml(test), algorithms, seed)
     return M.scores_frame(spark, scores)
 
 

@@ -75,3 +75,20 @@ def test_tree_beats_majority_and_block_is_close(spark, medium):
     assert whole.accuracy > majority + 0.05
     assert block.n_train < whole.n_train
     assert abs(block.accuracy - whole.accuracy) < 0.1
+
+
+def test_block_is_cut_from_the_kept_training_rows(spark, monkeypatch):
+    rows = spark.range(40).select((F.col("id") % 2).cast("double").alias("label"),
+                                  F.array(F.col("id").cast("double")).alias("features"),
+                                  (F.col("id") % 4).cast("int").alias("block_id"))
+    plans = []
+
+    def compare(train, block, test, algorithms, seed):
+        train.persist()
+        plans.append(block._jdf.queryExecution().withCachedData().toString())
+        train.unpersist()
+        return []
+
+    monkeypatch.setattr(M, "compare_whole_vs_block", compare)
+    classifiers._compare(spark, rows, rows, 4, 1, ["logistic_regression"], 1)
+    assert "InMemoryRelation" in plans[0]
