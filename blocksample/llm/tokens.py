@@ -5,14 +5,18 @@ its space-separated pieces in a row.  The encoder remembers the ids of pieces
 it has seen and sends only new ones to the ``tokenizers`` library, many at a
 time with a special token between them.  Texts in which white space meets
 white space are encoded whole, because there the pieces are not independent.
-Where the tokenizer drops all white space, texts are cut at line breaks and tabs
-too, and runs of white space need no care.
+Where the tokenizer drops all white space and ignores case, texts are cut at line
+breaks and tabs too, runs of white space need no care, and a word is encoded once
+for all its spellings with capitals or with signs at the end.
 """
 
 from __future__ import annotations
 
 import json
 import os
+import re
+import struct
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -22,18 +26,41 @@ MEMO_PIECES = 1_000_000
 BLOCK_CHARS = 500_000
 # Splits a text into words, digits and signs, and drops the white space between.
 SPACELESS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+# Small letters that neither case nor composition changes, and signs that never join them.
+# The final sigma is left out: what it stands for depends on who lowers the case.
+LETTERS = "a-zß-öø-ÿα-ρσ-ωа-я"
+WORD = re.compile(f"([{LETTERS}]+)([!-/:-@\\[-`{{-~]*)")
 
 
-def _drops_spaces(tokenizer: Tokenizer) -> bool:
-    """Whether white space separates tokens but never is part of one."""
+def _only_words(tokenizer: Tokenizer) -> bool:
+    """Whether tokens are parts of words: white space is part of none, and case
+    makes no difference."""
     steps = json.loads(tokenizer.to_str())
     normal, split = ((step or {}).get(name, [step or {}]) for step, name in (
         (steps["normalizer"], "normalizers"), (steps["pre_tokenizer"], "pretokenizers")))
     return (all(n.get("type") in (None, "NFC", "Lowercase") or n.get("pattern") == {"Regex": r"\s+"}
                 and n.get("content") == " " for n in normal)
+            and any(n.get("type") == "Lowercase" for n in normal)
+            and not any(WORD.fullmatch(t["content"].lower()) for t in steps["added_tokens"])
             and split[0].get("pattern") == {"Regex": SPACELESS}
             and split[0]["behavior"] == "Removed" and split[0]["invert"]
-            and all(not s.get("add_prefix_space") for s in split))
+            and [(s["type"], s.get("add_prefix_space"), s.get("use_regex")) for s in split[1:]]
+            == [("ByteLevel", False, False)])
+
+
+class _Memo(dict):
+    """Ids of words, worked out when first asked for; starts anew once it is full."""
+
+    def __init__(self, ids_of: Callable[[str], bytes]):
+        super().__init__()
+        self._ids_of = ids_of
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self._ids_of(word)
+        if len(self) >= MEMO_PIECES:
+            self.clear()
+        self[word] = ids
+        return ids
 
 
 class PieceEncoder:
@@ -45,7 +72,11 @@ class PieceEncoder:
         special = {t.content: i for i, t in self._tokenizer.get_added_tokens_decoder().items()
                    if t.special}
         self._mark, self._mark_id = max(special.items(), key=lambda item: item[1], default=("", -1))
-        self._spaceless = _drops_spaces(self._tokenizer)
+        self._words = _Memo(self._word) if _only_words(self._tokenizer) else None
+        if self._words is not None:
+            self._model, split = self._tokenizer.model, self._tokenizer.pre_tokenizer
+            self._symbols = {ord(c): split.pre_tokenize_str(c)[0][0]
+                             for c in map(chr, range(0x500)) if WORD.fullmatch(c)}
         self._inner: dict[str, bytes] = {}
         self._first: dict[str, bytes] = {}
 
@@ -57,6 +88,9 @@ class PieceEncoder:
         """Ids of each segment encoded on its own."""
         if not segments:
             return []
+        if self._words is not None:
+            return [self._letters(s) if s.isalpha() and WORD.fullmatch(s) else self._whole([s])[0]
+                    for s in segments]
         if not self._mark:
             return self._whole(segments)
         joined = self._mark + self._mark.join(segments)
@@ -77,15 +111,22 @@ class PieceEncoder:
             return memo
         return {p: found[p] if p in found else memo[p] for p in pieces}
 
-    def _words(self, texts: list[str]) -> list[bytes]:
-        """Ids of texts whose white space holds no tokens."""
-        split = [t.replace("\n", " ").replace("\t", " ").split(" ") for t in texts]
-        table = self._learn(self._inner, set().union(*split), "")
-        return [b"".join(map(table.__getitem__, words)) for words in split]
+    def _letters(self, word: str) -> bytes:
+        """Ids of a word of small letters: it is one unit to the model."""
+        ids = [t.id for t in self._model.tokenize(word.translate(self._symbols))]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def _word(self, word: str) -> bytes:
+        """Ids of a word, from those of its letters and of the signs at its end."""
+        parts = WORD.fullmatch(word.lower())
+        if parts and parts[1] != word:
+            return self._words[parts[1]] + self._words[parts[2]]
+        return self._segments([word])[0]
 
     def _block(self, texts: list[str]) -> list[bytes]:
-        if self._spaceless:
-            return self._words(texts)
+        if self._words is not None:
+            return [b"".join(map(self._words.__getitem__, t.replace("\n", " ").replace("\t", " ").split(" ")))
+                    for t in texts]
         split = [t.split(" ") for t in texts]
         inner: set[str] = set()
         for pieces in split:
